@@ -90,7 +90,7 @@ def classify_by_pattern(names: DataFrame, name_col: str, rules: DataFrame, defau
     so it is broadcast and matched with a nested-loop join on ``LIKE``.
     """
     r = F.broadcast(rules.select("pattern", "variant_category", "priority"))
-    matched = names.join(r, F.lower(F.col(name_col)).like(F.col("pattern")), "left")
+    matched = names.join(r, F.like(F.lower(F.col(name_col)), F.col("pattern")), "left")
     best = matched.groupBy(name_col).agg(
         F.min(
             F.when(
