@@ -93,7 +93,8 @@ def round_half_up(cents, count) -> Column:
     n = _col(count).cast("long")
     two_n = F.lit(2) * n
     num = F.lit(2) * F.abs(s) + n
-    q = ((num - F.pmod(num, two_n)) / two_n).cast("long")
+    # the difference is a multiple of 2n, so the decimal quotient is exact
+    q = ((num - F.pmod(num, two_n)).cast("decimal(38,0)") / two_n.cast("decimal(38,0)")).cast("long")
     signed = F.when(s < 0, -q).otherwise(q)
     return F.when(n > 0, signed / F.lit(100.0))
 

@@ -21,7 +21,9 @@ from filmgrid.plans.canonical import Catalog, as_catalog
 
 DEFAULT_AS_OF = "2026-03-02"
 
-RATING = F.col("average_rating").cast("double")
+def rating_col():
+    """The rating as a double."""
+    return F.col("average_rating").cast("double")
 
 
 def type_is(name: str):
@@ -72,15 +74,15 @@ def top_movies_of_year(spark: SparkSession, root, year: int = 2020, k: int = 10)
     """The k highest-rated movies released in one year."""
     c = as_catalog(spark, root)
     cand = movies(c).where((F.col("release_year") == year) & F.col("average_rating").isNotNull())
-    return top_k(cand, [RATING.desc(), F.col("title_id").asc()], k).select(
-        "primary_title", RATING.alias("average_rating"))
+    return top_k(cand, [rating_col().desc(), F.col("title_id").asc()], k).select(
+        "primary_title", rating_col().alias("average_rating"))
 
 
 def movies_rated_at_least(spark: SparkSession, root, year: int = 1999, rating: float = 8) -> DataFrame:
     """Movies of one year rated at or above a threshold."""
     c = as_catalog(spark, root)
-    return movies(c).where((F.col("release_year") == year) & (RATING >= rating)).select(
-        "primary_title", RATING.alias("average_rating"))
+    return movies(c).where((F.col("release_year") == year) & (rating_col() >= rating)).select(
+        "primary_title", rating_col().alias("average_rating"))
 
 
 def movie_details(spark: SparkSession, root, name: str = "Inception") -> DataFrame:
@@ -155,8 +157,8 @@ def top_movies_in_genre(spark: SparkSession, root, genre: str = "Action", k: int
     c = as_catalog(spark, root)
     m = movies(c).where(F.col("average_rating").isNotNull()).select("title_id", "primary_title", "average_rating")
     cand = title_genres(c, m).where(F.col("genre_name") == genre)
-    return top_k(cand, [RATING.desc(), F.col("title_id").asc()], k).select(
-        "primary_title", F.round(RATING, 2).alias("average_rating"))
+    return top_k(cand, [rating_col().desc(), F.col("title_id").asc()], k).select(
+        "primary_title", F.round(rating_col(), 2).alias("average_rating"))
 
 
 def movies_per_year(spark: SparkSession, root, since: int = 2000) -> DataFrame:
@@ -171,7 +173,7 @@ def latest_movies(spark: SparkSession, root, as_of: str = DEFAULT_AS_OF, k: int
     c = as_catalog(spark, root)
     cand = movies(c).where(F.col("release_year") <= year_of(as_of))
     return top_k(cand, [F.col("release_year").desc(), F.col("title_id").asc()], k).select(
-        "primary_title", "release_year", RATING.alias("average_rating"),
+        "primary_title", "release_year", rating_col().alias("average_rating"),
         F.col("number_of_votes").cast("long").alias("number_of_votes"))
 
 
@@ -192,21 +194,21 @@ def top_titles_in_region(spark: SparkSession, root, region: str = "United States
     loc = c.title_localized.select("title_id", "region_id", "ordering").join(reg, "region_id")
     cand = c.title.where(F.col("average_rating").isNotNull()).select(
         "title_id", "primary_title", "average_rating").join(loc, "title_id")
-    return top_k(cand, [RATING.desc(), F.col("title_id").asc(), F.col("ordering").asc_nulls_first()], k).select(
-        "primary_title", F.round(RATING, 2).alias("average_rating"))
+    return top_k(cand, [rating_col().desc(), F.col("title_id").asc(), F.col("ordering").asc_nulls_first()], k).select(
+        "primary_title", F.round(rating_col(), 2).alias("average_rating"))
 
 
 def low_rated_per_genre(spark: SparkSession, root, below: float = 5) -> DataFrame:
     """Per genre, bridge rows of titles rated below a threshold (unrated 0.00 included)."""
     c = as_catalog(spark, root)
-    t = c.title.where(RATING < below).select("title_id")
+    t = c.title.where(rating_col() < below).select("title_id")
     return title_genres(c, t).groupBy("genre_name").agg(F.count(F.lit(1)).alias("low_rated_movies"))
 
 
 def acclaimed_titles(spark: SparkSession, root, r: float = 8, v: int = 10000) -> DataFrame:
     """Titles rated above ``r`` with at least ``v`` votes."""
     c = as_catalog(spark, root)
-    return c.title.where((RATING > r) & (F.col("number_of_votes") >= v)).select("primary_title")
+    return c.title.where((rating_col() > r) & (F.col("number_of_votes") >= v)).select("primary_title")
 
 
 def top_titles_genre_period(spark: SparkSession, root, genre: str = "Comedy", from_year: int = 2010,
@@ -216,8 +218,8 @@ def top_titles_genre_period(spark: SparkSession, root, genre: str = "Comedy", fr
     t = c.title.where(F.col("release_year").between(from_year, to_year) & F.col("average_rating").isNotNull())
     cand = title_genres(c, t.select("title_id", "primary_title", "average_rating")).where(
         F.col("genre_name") == genre)
-    return top_k(cand, [RATING.desc(), F.col("title_id").asc()], k).select(
-        "primary_title", F.round(RATING, 2).alias("average_rating"))
+    return top_k(cand, [rating_col().desc(), F.col("title_id").asc()], k).select(
+        "primary_title", F.round(rating_col(), 2).alias("average_rating"))
 
 
 def yearly_title_summary(spark: SparkSession, root) -> DataFrame:
@@ -249,8 +251,8 @@ def top_recent_per_genre(spark: SparkSession, root, as_of: str = DEFAULT_AS_OF,
     c = as_catalog(spark, root)
     t = c.title.where((F.col("release_year") >= year_of(as_of) - years) & F.col("average_rating").isNotNull())
     rows = title_genres(c, t.select("title_id", "primary_title", "release_year", "average_rating"))
-    best = top_n_per_group(rows, ["genre_name"], [RATING.desc(), F.col("title_id").asc()], n)
-    return best.select("genre_name", "primary_title", "release_year", RATING.alias("average_rating"))
+    best = top_n_per_group(rows, ["genre_name"], [rating_col().desc(), F.col("title_id").asc()], n)
+    return best.select("genre_name", "primary_title", "release_year", rating_col().alias("average_rating"))
 
 
 def director_ratings(spark: SparkSession, root, min_credits: int = 10) -> DataFrame:
@@ -268,7 +270,7 @@ def best_genre_per_year(spark: SparkSession, root, as_of: str = DEFAULT_AS_OF, y
     c = as_catalog(spark, root)
     t = c.title.where((F.col("release_year") >= year_of(as_of) - years) & F.col("average_rating").isNotNull())
     g = title_genres(c, t.select("title_id", "release_year", "average_rating")).groupBy(
-        "release_year", "genre_name").agg(F.avg(RATING).alias("avg_rating"),
+        "release_year", "genre_name").agg(F.avg(rating_col()).alias("avg_rating"),
                                           F.sum(_cents()).alias("s"), F.count(F.lit(1)).alias("n"))
     # rank on the exact mean (sum / count of cents), show the double mean
     exact = F.col("s").cast("decimal(38,0)") / F.col("n")
@@ -339,7 +341,7 @@ def rating_over_peers(spark: SparkSession, root, k: int = 10) -> DataFrame:
     rows = m.join(c.title_genre.select("title_id", "genre_id"), "title_id")
     peers = rows.groupBy("release_year", "genre_id").agg(rounded_mean("average_rating").alias("peer"))
     cmp_ = rows.where(F.col("release_year").isNotNull()).join(peers, ["release_year", "genre_id"])
-    cmp_ = cmp_.withColumn("rating_improvement", RATING - F.col("peer"))
+    cmp_ = cmp_.withColumn("rating_improvement", rating_col() - F.col("peer"))
     return top_k(cmp_, [F.col("rating_improvement").desc(), F.col("title_id").asc(), F.col("genre_id").asc()],
                  k).select("primary_title", "release_year", "rating_improvement")
 

@@ -17,7 +17,7 @@ from pyspark.sql.window import Window
 from filmgrid.functions import round_half_up, rounded_mean, year_of
 from filmgrid.operators import missing_members, rank_by_counts, top_n_per_group
 from filmgrid.plans.canonical import as_catalog
-from filmgrid.plans.catalog_queries import DEFAULT_AS_OF, RATING, role_in, title_genres, type_is
+from filmgrid.plans.catalog_queries import DEFAULT_AS_OF, rating_col, role_in, title_genres, type_is
 
 
 def multi_genre_titles(spark: SparkSession, root, after: int = 2010, above: float = 7.0,
@@ -29,7 +29,7 @@ def multi_genre_titles(spark: SparkSession, root, after: int = 2010, above: floa
     g = title_genres(c, t).groupBy("title_id", "primary_title", "release_year", "average_rating").agg(
         F.count(F.lit(1)).alias("n"), F.array_sort(F.collect_list("genre_name")).alias("gl"))
     return g.where(F.col("n") >= min_genres).select(
-        "title_id", "primary_title", "release_year", RATING.alias("average_rating"),
+        "title_id", "primary_title", "release_year", rating_col().alias("average_rating"),
         F.array_join("gl", ", ").alias("genre_list"))
 
 
@@ -127,7 +127,7 @@ def genre_leaders(spark: SparkSession, root, min_votes: int = 100, n: int = 3) -
     """Top titles per genre among those with enough votes, with their percent rank in the genre."""
     c = as_catalog(spark, root)
     t = c.title.where(F.col("number_of_votes") >= min_votes).select(
-        "title_id", "primary_title", RATING.alias("rating"))
+        "title_id", "primary_title", rating_col().alias("rating"))
     rows = title_genres(c, t)
     ranked = rank_by_counts(rows, ["genre_name"], "rating")
     best = top_n_per_group(ranked, ["genre_name"], [F.col("rating").desc(), F.col("title_id").asc()], n, "genre_rank")

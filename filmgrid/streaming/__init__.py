@@ -1,0 +1 @@
+"""Streaming jobs over arriving model answers."""
