@@ -171,25 +171,26 @@ def build_title_person_role(
 
     ``number_of_roles`` counts the group's rows, repeats included;
     ``characters`` maps the billing position (text) to the cleaned character
-    text, equal pairs once.  Two texts for one position in a group raise, as
-    the map refuses a duplicate key.  Credits are aggregated before the
-    person filter so the join sees one row per group; the filter is a semi
-    join, and a person that holds a large share of all credits is a skewed
-    key that adaptive execution splits.
+    text, equal pairs once.  Two texts for one position in a group are an
+    input error; the smaller text is kept so the build stays deterministic
+    instead of failing.  Credits are aggregated per position, then per group,
+    before the person filter, so the join sees one row per group; the filter
+    is a semi join, and a person holding a large share of all credits is a
+    skewed key that adaptive execution splits.
     """
-    grouped = (
+    keys = ["tconst", "nconst", "category", "job"]
+    per_position = (
         title_principals.select(
-            "tconst",
-            "nconst",
-            "category",
-            sentinel_to_null("job").alias("job"),
-            F.struct(F.col("ordering").alias("k"), strip_list_text("characters").alias("v")).alias("pair"),
-        )
-        .groupBy("tconst", "nconst", "category", "job")
-        .agg(
-            F.count(F.lit(1)).alias("number_of_roles"),
-            F.map_from_entries(F.array_sort(F.collect_set("pair"))).alias("characters"),
+            "tconst", "nconst", "category", sentinel_to_null("job").alias("job"), "ordering",
+            strip_list_text("characters").alias("text"),
         )
+        .groupBy(*keys, "ordering")
+        .agg(F.count(F.lit(1)).alias("n"), F.min("text").alias("text"))
+    )
+    grouped = per_position.groupBy(*keys).agg(
+        F.sum("n").alias("number_of_roles"),
+        F.map_from_entries(F.array_sort(F.collect_list(F.struct(F.col("ordering").alias("k"),
+                                                                  F.col("text").alias("v"))))).alias("characters"),
     )
     people = name_basics.select("nconst").distinct()
     df = grouped.join(people, "nconst", "left_semi").select(
