@@ -374,3 +374,95 @@ def original_title_in_locale(spark: SparkSession, root, year: int = 2020, langua
     ).join(reg, "region_id").join(lang, "language_id")
     m = movies(c).where(F.col("release_year") == year).select("title_id", "primary_title")
     return m.join(loc, "title_id").select("primary_title", "us_english_original_title")
+
+
+# --- reference SQL ---------------------------------------------------------
+# Independent DuckDB statements over the raw tables (registered as views under
+# their own names) that state what some of the questions above return.  The
+# tests run them next to the Spark jobs and compare the rows.
+
+CANONICAL_CTES_DUCKDB = r"""
+title AS (
+  SELECT b.tconst AS title_id, b.titleType AS title_type_name, b.primaryTitle AS primary_title,
+         coalesce(b.isAdult = '1', false) AS is_adult,
+         CASE WHEN regexp_matches(b.startYear, '^\s*[+-]?[0-9]+(\.[0-9]*)?\s*$')
+              THEN TRY_CAST(regexp_extract(b.startYear, '^\s*([+-]?[0-9]+)', 1) AS INTEGER) END AS release_year,
+         CASE WHEN r.tconst IS NULL THEN CAST(0 AS DECIMAL(18,2))
+              ELSE TRY_CAST(r.averageRating AS DECIMAL(18,2)) END AS average_rating,
+         CASE WHEN r.tconst IS NULL THEN 0 ELSE TRY_CAST(r.numVotes AS INTEGER) END AS number_of_votes
+  FROM title_basics b LEFT JOIN title_ratings r ON b.tconst = r.tconst),
+title_genre AS (
+  SELECT title_id, genre_name FROM (
+    SELECT tconst AS title_id, unnest(string_split(trim(genres), ',')) AS genre_name
+    FROM title_basics WHERE genres IS NOT NULL) WHERE genre_name <> '\N'),
+credits AS (
+  SELECT tconst AS title_id, nconst AS person_id, category AS role_name
+  FROM title_principals WHERE nconst IN (SELECT nconst FROM name_basics)
+  GROUP BY tconst, nconst, category, nullif(job, '\N')),
+person AS (SELECT nconst AS person_id, primaryName AS name FROM name_basics)
+"""
+
+TOP_MOVIES_OF_YEAR_SQL = "WITH " + CANONICAL_CTES_DUCKDB + r"""
+SELECT primary_title, CAST(average_rating AS DOUBLE) AS average_rating FROM title
+WHERE title_type_name = 'movie' AND release_year = 2020 AND average_rating IS NOT NULL
+ORDER BY average_rating DESC, title_id LIMIT 10
+"""
+
+MOVIES_PER_YEAR_SQL = "WITH " + CANONICAL_CTES_DUCKDB + r"""
+SELECT release_year, COUNT(*) AS movie_count FROM title
+WHERE title_type_name = 'movie' AND release_year >= 2000 GROUP BY release_year
+"""
+
+YEARLY_TITLE_SUMMARY_SQL = "WITH " + CANONICAL_CTES_DUCKDB + r"""
+SELECT release_year, COUNT(*) AS title_count,
+       (2 * SUM(CAST(average_rating * 100 AS BIGINT)) + COUNT(*)) // (2 * COUNT(*)) / 100.0 AS avg_rating
+FROM title WHERE average_rating IS NOT NULL GROUP BY release_year
+"""
+
+GENRE_AVERAGE_RATING_SQL = "WITH " + CANONICAL_CTES_DUCKDB + r"""
+SELECT g.genre_name,
+       (2 * SUM(CAST(t.average_rating * 100 AS BIGINT)) + COUNT(*)) // (2 * COUNT(*)) / 100.0 AS avg_rating
+FROM title t JOIN title_genre g USING (title_id)
+WHERE t.title_type_name = 'movie' AND t.release_year > 2010 AND t.average_rating IS NOT NULL
+GROUP BY g.genre_name
+"""
+
+LOW_RATED_PER_GENRE_SQL = "WITH " + CANONICAL_CTES_DUCKDB + r"""
+SELECT g.genre_name, COUNT(*) AS low_rated_movies
+FROM title t JOIN title_genre g USING (title_id) WHERE CAST(t.average_rating AS DOUBLE) < 5 GROUP BY g.genre_name
+"""
+
+TOP_RECENT_ACTORS_SQL = "WITH " + CANONICAL_CTES_DUCKDB + r"""
+SELECT p.name,
+       (2 * SUM(CAST(t.average_rating * 100 AS BIGINT)) + COUNT(*)) // (2 * COUNT(*)) / 100.0 AS avg_rating
+FROM credits c JOIN title t USING (title_id) JOIN person p USING (person_id)
+WHERE c.role_name IN ('actor', 'actress') AND t.title_type_name = 'movie' AND t.release_year >= 2021
+  AND t.average_rating IS NOT NULL
+GROUP BY p.name HAVING COUNT(*) >= 5 ORDER BY avg_rating DESC, p.name LIMIT 5
+"""
+
+MOST_VOTED_ACTORS_SQL = "WITH " + CANONICAL_CTES_DUCKDB + r"""
+SELECT p.name, CAST(SUM(t.number_of_votes) AS BIGINT) AS total_votes
+FROM credits c JOIN title t USING (title_id) JOIN person p USING (person_id)
+WHERE c.role_name IN ('actor', 'actress') AND t.title_type_name = 'movie' AND t.number_of_votes IS NOT NULL
+GROUP BY p.name ORDER BY total_votes DESC, p.name LIMIT 10
+"""
+
+ACTORS_ACROSS_ERAS_SQL = "WITH " + CANONICAL_CTES_DUCKDB + r"""
+SELECT p.name, COUNT(*) FILTER (WHERE t.release_year < 2000) AS before_2000,
+       COUNT(*) FILTER (WHERE t.release_year >= 2000) AS after_2000
+FROM credits c JOIN title t USING (title_id) JOIN person p USING (person_id)
+WHERE c.role_name IN ('actor', 'actress') AND t.title_type_name = 'movie'
+GROUP BY p.name HAVING before_2000 >= 5 AND after_2000 >= 5
+"""
+
+REFERENCE_SQL = {
+    "top_movies_of_year": TOP_MOVIES_OF_YEAR_SQL,
+    "movies_per_year": MOVIES_PER_YEAR_SQL,
+    "yearly_title_summary": YEARLY_TITLE_SUMMARY_SQL,
+    "genre_average_rating": GENRE_AVERAGE_RATING_SQL,
+    "low_rated_per_genre": LOW_RATED_PER_GENRE_SQL,
+    "top_recent_actors": TOP_RECENT_ACTORS_SQL,
+    "most_voted_actors": MOST_VOTED_ACTORS_SQL,
+    "actors_across_eras": ACTORS_ACROSS_ERAS_SQL,
+}
