@@ -327,3 +327,56 @@ def as_catalog(spark: SparkSession, source) -> Catalog:
     if isinstance(source, RawTables):
         return Catalog(source)
     return Catalog.open(spark, source)
+
+
+# --- reference SQL ---------------------------------------------------------
+# Independent DuckDB statements over the raw tables (views under their own
+# names) stating what some builders return; the tests compare them with the
+# Spark builders row for row.
+
+_LENIENT_INT_DUCKDB = (
+    "CASE WHEN regexp_matches({c}, '^\\s*[+-]?[0-9]+(\\.[0-9]*)?\\s*$') "
+    "THEN TRY_CAST(regexp_extract({c}, '^\\s*([+-]?[0-9]+)', 1) AS INTEGER) END"
+)
+
+BUILD_TITLE_TYPE_SQL = "SELECT DISTINCT md5(titleType) AS title_type_id, titleType AS title_type_name FROM title_basics"
+
+BUILD_GENRE_SQL = r"""
+SELECT DISTINCT md5(g) AS genre_id, g AS genre_name
+FROM (SELECT unnest(string_split(trim(genres), ',')) AS g FROM title_basics WHERE genres IS NOT NULL)
+WHERE g <> '\N'
+"""
+
+BUILD_PERSON_SQL = (
+    "SELECT nconst AS person_id, primaryName AS name, "
+    + _LENIENT_INT_DUCKDB.format(c="birthYear") + " AS birth_year, "
+    + _LENIENT_INT_DUCKDB.format(c="deathYear") + " AS death_year FROM name_basics"
+)
+
+BUILD_TITLE_EPISODE_SQL = (
+    "SELECT tconst AS episode_title_id, parentTconst AS series_title_id, "
+    + _LENIENT_INT_DUCKDB.format(c="seasonNumber") + " AS season_number, "
+    + _LENIENT_INT_DUCKDB.format(c="episodeNumber") + " AS episode_number FROM title_episode"
+)
+
+BUILD_ROLE_PERSON_SQL = r"""
+SELECT DISTINCT nconst AS person_id, md5(p) AS role_id
+FROM (SELECT nconst, unnest(string_split(trim(primaryProfession), ',')) AS p FROM name_basics
+      WHERE primaryProfession IS NOT NULL)
+WHERE p <> '\N'
+"""
+
+BUILD_TITLE_GENRE_SQL = r"""
+SELECT tconst AS title_id, md5(g) AS genre_id
+FROM (SELECT tconst, unnest(string_split(trim(genres), ',')) AS g FROM title_basics WHERE genres IS NOT NULL)
+WHERE g <> '\N'
+"""
+
+REFERENCE_SQL = {
+    "title_type": BUILD_TITLE_TYPE_SQL,
+    "genre": BUILD_GENRE_SQL,
+    "person": BUILD_PERSON_SQL,
+    "title_episode": BUILD_TITLE_EPISODE_SQL,
+    "role_person": BUILD_ROLE_PERSON_SQL,
+    "title_genre": BUILD_TITLE_GENRE_SQL,
+}

@@ -42,3 +42,14 @@ def test_query_matches_reference_sql(spark, name, sf):
                 assert a is not None and b is not None and math.isclose(float(a), float(b), abs_tol=1e-6), (g, w)
             else:
                 assert a == b, (g, w)
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+@pytest.mark.parametrize("table", ["title_type", "genre", "person", "title_episode", "role_person", "title_genre"])
+def test_builder_matches_reference_sql(spark, table, sf):
+    from filmgrid.plans.canonical import REFERENCE_SQL, Catalog
+
+    root = data_dir(sf)
+    got = _rows(Catalog.open(spark, root).table(table).collect())
+    want = _rows(_duck(root).execute(REFERENCE_SQL[table]).fetchall())
+    assert got == want
