@@ -273,7 +273,7 @@ def best_genre_per_year(spark: SparkSession, root, as_of: str = DEFAULT_AS_OF, y
         "release_year", "genre_name").agg(F.avg(rating_col()).alias("avg_rating"),
                                           F.sum(_cents()).alias("s"), F.count(F.lit(1)).alias("n"))
     # rank on the exact mean (sum / count of cents), show the double mean
-    exact = F.col("s").cast("decimal(38,0)") / F.col("n")
+    exact = F.col("s").cast("decimal(20,0)") / F.col("n").cast("decimal(20,0)")
     best = top_n_per_group(g.withColumn("_exact", exact), ["release_year"],
                            [F.col("_exact").desc(), F.col("genre_name").asc()], 1)
     return best.select("release_year", "genre_name", "avg_rating")
@@ -355,7 +355,8 @@ def top_directors_per_year(spark: SparkSession, root, as_of: str = DEFAULT_AS_OF
     pp = cr.groupBy("person_id", "release_year").agg(F.sum(_cents()).alias("s"), F.count(F.lit(1)).alias("n"))
     p = c.person.select("person_id", "name")
     g = pp.join(p, "person_id").groupBy("release_year", "name").agg(F.sum("s").alias("s"), F.sum("n").alias("n"))
-    g = g.where(F.col("n") >= min_credits).withColumn("_exact", F.col("s").cast("decimal(38,0)") / F.col("n"))
+    exact = F.col("s").cast("decimal(20,0)") / F.col("n").cast("decimal(20,0)")
+    g = g.where(F.col("n") >= min_credits).withColumn("_exact", exact)
     best = top_n_per_group(g, ["release_year"], [F.col("_exact").desc(), F.col("name").asc()], n)
     return best.select("release_year", "name", round_half_up("s", "n").alias("avg_rating"))
 
@@ -456,7 +457,41 @@ WHERE c.role_name IN ('actor', 'actress') AND t.title_type_name = 'movie'
 GROUP BY p.name HAVING before_2000 >= 5 AND after_2000 >= 5
 """
 
+DIRECTOR_RATINGS_SQL = "WITH " + CANONICAL_CTES_DUCKDB + r"""
+SELECT p.name,
+       (2 * SUM(CAST(t.average_rating * 100 AS BIGINT)) + COUNT(*)) // (2 * COUNT(*)) / 100.0 AS avg_rating
+FROM credits c JOIN title t USING (title_id) JOIN person p USING (person_id)
+WHERE c.role_name = 'director' AND t.title_type_name = 'movie' AND t.average_rating IS NOT NULL
+GROUP BY p.name HAVING COUNT(*) >= 10
+"""
+
+RATING_OVER_PEERS_SQL = "WITH " + CANONICAL_CTES_DUCKDB + r""",
+rows AS (SELECT t.title_id, t.primary_title, t.release_year, t.average_rating, md5(g.genre_name) AS genre_id
+         FROM title t JOIN title_genre g USING (title_id)
+         WHERE t.title_type_name = 'movie' AND t.average_rating IS NOT NULL),
+peers AS (SELECT release_year, genre_id,
+                 (2 * SUM(CAST(average_rating * 100 AS BIGINT)) + COUNT(*)) // (2 * COUNT(*)) / 100.0 AS peer
+          FROM rows GROUP BY release_year, genre_id)
+SELECT r.primary_title, r.release_year, CAST(r.average_rating AS DOUBLE) - p.peer AS rating_improvement
+FROM rows r JOIN peers p ON r.release_year = p.release_year AND r.genre_id = p.genre_id
+ORDER BY rating_improvement DESC, r.title_id, r.genre_id LIMIT 10
+"""
+
+TOP_DIRECTORS_PER_YEAR_SQL = "WITH " + CANONICAL_CTES_DUCKDB + r""",
+g AS (SELECT t.release_year, p.name, SUM(CAST(t.average_rating * 100 AS BIGINT)) AS s, COUNT(*) AS n
+      FROM credits c JOIN title t USING (title_id) JOIN person p USING (person_id)
+      WHERE c.role_name = 'director' AND t.title_type_name = 'movie' AND t.release_year >= 2021
+        AND t.average_rating IS NOT NULL
+      GROUP BY t.release_year, p.name HAVING COUNT(*) >= 3)
+SELECT release_year, name, (2 * s + n) // (2 * n) / 100.0 AS avg_rating FROM (
+  SELECT *, row_number() OVER (PARTITION BY release_year ORDER BY CAST(s AS DOUBLE) / n DESC, name) AS rn FROM g)
+WHERE rn <= 3
+"""
+
 REFERENCE_SQL = {
+    "director_ratings": DIRECTOR_RATINGS_SQL,
+    "rating_over_peers": RATING_OVER_PEERS_SQL,
+    "top_directors_per_year": TOP_DIRECTORS_PER_YEAR_SQL,
     "top_movies_of_year": TOP_MOVIES_OF_YEAR_SQL,
     "movies_per_year": MOVIES_PER_YEAR_SQL,
     "yearly_title_summary": YEARLY_TITLE_SUMMARY_SQL,

@@ -51,7 +51,7 @@ def person_main_role(spark: SparkSession, root, min_titles: int = 5, min_votes:
     g = g.where((F.col("min_votes") >= min_votes) & (F.col("total_titles") >= min_titles))
     return g.join(top_role, "person_id", "left").select(
         "person_id", "name", "most_common_role", F.col("total_titles").cast("long"),
-        (F.col("s") / F.col("rn")).cast("double").alias("avg_title_rating"))
+        (F.col("s").cast("double") / F.col("rn")).alias("avg_title_rating"))
 
 
 def series_summary(spark: SparkSession, root, episode_means: bool = False) -> DataFrame:
@@ -141,7 +141,7 @@ def type_year_trends(spark: SparkSession, root) -> DataFrame:
     t = c.title.where(F.col("release_year").isNotNull()).join(
         c.title_type.select("title_type_id", "title_type_name"), "title_type_id")
     g = t.groupBy("title_type_name", "release_year").agg(
-        F.count(F.lit(1)).alias("titles_released"), F.avg("average_rating").cast("double").alias("avg_rating"))
+        F.count(F.lit(1)).alias("titles_released"), F.avg(rating_col()).alias("avg_rating"))
     w = Window.partitionBy("title_type_name").orderBy("release_year")
     upto = w.rowsBetween(Window.unboundedPreceding, 0)
     weighted = F.coalesce(F.col("avg_rating") * F.col("titles_released"), F.lit(0.0))
