@@ -109,3 +109,25 @@ def test_collaboration_reach_against_bfs(spark):
         want = sum(others) / len(others) if others else None
         assert got[p].avg_path_length_to_others == want
     assert [p for p in listed if got[p].is_most_connected] == ["nm1"]
+
+
+def test_global_ranks_match_brute_force(spark):
+    import random
+
+    rnd = random.Random(7)
+    vals = [rnd.choice([None] + [round(rnd.random() * 50, 1) for _ in range(3)]) for _ in range(3000)]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(vals)], "id long, v double")
+    got = {r.id: (r.rank, r.dense_rank, r.percent_rank) for r in rank_by_counts(df, [], "v").collect()}
+    present = sorted([v for v in vals if v is not None], reverse=True)
+    distinct = sorted(set(present), reverse=True)
+    n = len(present)
+    for i, v in enumerate(vals):
+        if v is None:
+            assert got[i] == (None, None, None)
+        else:
+            rank = present.index(v) + 1
+            assert got[i][:2] == (rank, distinct.index(v) + 1)
+            assert abs(got[i][2] - (rank - 1) / (n - 1)) < 1e-12
+    asc = {r.id: r.rank for r in rank_by_counts(df, [], "v", descending=False).collect()}
+    up = sorted(present)
+    assert all(asc[i] == up.index(v) + 1 for i, v in enumerate(vals) if v is not None)
