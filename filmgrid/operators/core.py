@@ -76,35 +76,35 @@ def missing_members(array_col: Column, required: Sequence[str]) -> Column:
     return F.filter(req, lambda x: ~F.array_contains(array_col, x))
 
 
-def _global_ranks(df: DataFrame, value: str, descending: bool, prefix: str, buckets: int = 256) -> DataFrame:
+def _global_ranks(df: DataFrame, value: str, descending: bool, prefix: str, resolution: int = 1000) -> DataFrame:
     """Global rank, dense rank and percent rank of ``value`` without a single-partition window.
 
-    Distinct values are counted, cut into value ranges at approximate
-    quantiles (a few hundred cut points reach the driver), and ranked within
-    their range; each range's offset (rows and distinct values before it) is
-    a prefix sum over the small table of range totals.
+    Distinct values are counted and cut into value ranges by a fixed
+    monotone function, ``floor(sign(v) * ln(1 + |v|) * resolution)``: each
+    range spans about 0.1% of relative value, so ranges stay small and
+    their number stays in the thousands whatever the scale of the values.
+    Values are ranked within their range (one window partition per range)
+    and each range's offset, the rows and distinct values before it, is a
+    prefix sum over the small table of range totals.
     """
     counts = df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_c"))
-    cuts = sorted(set(counts.approxQuantile(value, [i / buckets for i in range(1, buckets)], 0.001)))
-    arr = F.array(*[F.lit(float(x)) for x in cuts]) if cuts else F.array().cast("array<double>")
     v = F.col(value).cast("double")
-    # ranges are numbered in rank order: better values get smaller numbers
-    bucket = F.size(F.filter(arr, lambda b: b > v)) if descending else F.size(F.filter(arr, lambda b: b < v))
-    counts = counts.withColumn("_b", bucket)
+    counts = counts.withColumn("_b", F.floor(F.signum(v) * F.log1p(F.abs(v)) * resolution))
     per_bucket = counts.groupBy("_b").agg(F.sum("_c").alias("_rows"), F.count(F.lit(1)).alias("_vals"))
-    before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    bo = F.col("_b").desc() if descending else F.col("_b").asc()
+    before = Window.orderBy(bo).rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.select(
         "_b", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_row_off"),
-        F.coalesce(F.sum("_vals").over(before), F.lit(0)).alias("_val_off"))
+        F.coalesce(F.sum("_vals").over(before), F.lit(0)).alias("_val_off"),
+        F.sum("_rows").over(Window.partitionBy()).alias("_n"))
     o = F.col(value).desc() if descending else F.col(value).asc()
     w = Window.partitionBy("_b").orderBy(o)
-    total = df.where(F.col(value).isNotNull()).agg(F.count(F.lit(1)).alias("_n"))
     ranked = counts.join(F.broadcast(offsets), "_b").select(
-        value,
+        value, "_n",
         (F.col("_row_off") + F.coalesce(F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
          + 1).cast("int").alias(prefix + "rank"),
         (F.col("_val_off") + F.row_number().over(w)).cast("int").alias(prefix + "dense_rank"))
-    ranked = ranked.withColumn("_one", F.lit(1)).join(F.broadcast(total.withColumn("_one", F.lit(1))), "_one").select(
+    ranked = ranked.select(
         value, prefix + "rank", prefix + "dense_rank", F.col("_n").alias(prefix + "group_rows"),
         F.when(F.col("_n") > 1, (F.col(prefix + "rank") - 1) / (F.col("_n") - 1)).otherwise(F.lit(0.0))
         .alias(prefix + "percent_rank"))
