@@ -8,6 +8,8 @@ tables as written, so what is checked is what is stored.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -77,19 +79,32 @@ def _table_sizes(spark, wh: Warehouse, layer: str, names, with_columns: bool = F
     return out
 
 
+# The build runs in two waves: lookups and tables that need nothing else, then
+# the tables that refer to them.  Tables of one wave are written concurrently.
+BUILD_WAVES = [BUILD_ORDER[:6], BUILD_ORDER[6:]]
+
+
 def write_canonical(spark: SparkSession, raw: RawTables, lineage: Lineage, warehouse: Warehouse,
                     names=None) -> dict[str, DataFrame]:
     """Builds the canonical tables in dependency order and replaces each one.
 
     Each table's columns and types are checked against its declared schema
     before anything is written; a mismatch raises and the table is not
-    written.  Returns the stored tables.
+    written.  Tables of one dependency wave are submitted as concurrent
+    Spark jobs, which share the cluster instead of queueing one by one.
+    Returns the stored tables.
     """
     c = cb.Catalog(raw, lineage)
+    wanted = list(names or BUILD_ORDER)
+    checked = {n: enforce_contract(c.table(n), CANONICAL_SCHEMAS[n], LINEAGE_COLUMNS) for n in wanted}
     out = {}
-    for name in names or BUILD_ORDER:
-        df = enforce_contract(c.table(name), CANONICAL_SCHEMAS[name], LINEAGE_COLUMNS)
-        out[name] = warehouse.replace(df, CANONICAL, name)
+    for wave in BUILD_WAVES:
+        todo = [n for n in wave if n in checked]
+        if not todo:
+            continue
+        with ThreadPoolExecutor(max_workers=len(todo)) as pool:
+            stored = pool.map(lambda n: warehouse.replace(checked[n], CANONICAL, n), todo)
+            out.update(zip(todo, stored))
     return out
 
 
