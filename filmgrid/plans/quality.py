@@ -9,6 +9,7 @@ checks of one table share a single aggregate pass; unique checks are
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -111,11 +112,14 @@ def coverage_counts(title_akas: DataFrame, title_localized: DataFrame, code_col:
 
 
 def _tables(c: Catalog, materialize: bool) -> dict[str, DataFrame]:
-    out = {}
-    for name in CANONICAL_AND_LOOKUPS:
-        df = c.table(name) if name not in ("regions", "languages", "title_variant_pattern_map") else c.raw[name]
-        out[name] = df.checkpoint(eager=True) if materialize else df
-    return out
+    """The checked tables; with ``materialize`` each is checkpointed once, as concurrent jobs."""
+    lookups = ("regions", "languages", "title_variant_pattern_map")
+    frames = {n: (c.raw[n] if n in lookups else c.table(n)) for n in CANONICAL_AND_LOOKUPS}
+    if not materialize:
+        return frames
+    with ThreadPoolExecutor(max_workers=len(frames)) as pool:
+        stored = pool.map(lambda n: frames[n].checkpoint(eager=True), list(frames))
+        return dict(zip(frames, stored))
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
