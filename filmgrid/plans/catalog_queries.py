@@ -488,7 +488,57 @@ SELECT release_year, name, (2 * s + n) // (2 * n) / 100.0 AS avg_rating FROM (
 WHERE rn <= 3
 """
 
+MOVIES_RATED_AT_LEAST_SQL = "WITH " + CANONICAL_CTES_DUCKDB + r"""
+SELECT primary_title, CAST(average_rating AS DOUBLE) AS average_rating FROM title
+WHERE title_type_name = 'movie' AND release_year = 1999 AND CAST(average_rating AS DOUBLE) >= 8
+"""
+
+ADULT_MOVIES_AFTER_SQL = "WITH " + CANONICAL_CTES_DUCKDB + r"""
+SELECT primary_title, release_year FROM title WHERE title_type_name = 'movie' AND is_adult AND release_year > 2015
+"""
+
+TITLES_OF_YEAR_SQL = "WITH " + CANONICAL_CTES_DUCKDB + r"""
+SELECT primary_title, release_year FROM title WHERE release_year = 2023
+"""
+
+ACCLAIMED_TITLES_SQL = "WITH " + CANONICAL_CTES_DUCKDB + r"""
+SELECT primary_title FROM title WHERE CAST(average_rating AS DOUBLE) > 8 AND number_of_votes >= 10000
+"""
+
+EARLIEST_TITLES_SQL = "WITH " + CANONICAL_CTES_DUCKDB + r"""
+SELECT primary_title, release_year FROM title ORDER BY release_year ASC NULLS FIRST, title_id LIMIT 20
+"""
+
+LATEST_MOVIES_SQL = "WITH " + CANONICAL_CTES_DUCKDB + r"""
+SELECT primary_title, release_year, CAST(average_rating AS DOUBLE) AS average_rating,
+       CAST(number_of_votes AS BIGINT) AS number_of_votes
+FROM title WHERE title_type_name = 'movie' AND release_year <= 2026
+ORDER BY release_year DESC, title_id LIMIT 20
+"""
+
+TOP_TITLES_GENRE_PERIOD_SQL = "WITH " + CANONICAL_CTES_DUCKDB + r"""
+SELECT t.primary_title, ROUND(CAST(t.average_rating AS DOUBLE), 2) AS average_rating
+FROM title t JOIN title_genre g USING (title_id)
+WHERE g.genre_name = 'Comedy' AND t.release_year BETWEEN 2010 AND 2020 AND t.average_rating IS NOT NULL
+ORDER BY t.average_rating DESC, t.title_id LIMIT 10
+"""
+
+ADULT_SHARE_BY_GENRE_SQL = "WITH " + CANONICAL_CTES_DUCKDB + r"""
+SELECT genre_name, adult_share FROM (
+  SELECT g.genre_name, CAST(COUNT(*) FILTER (WHERE t.is_adult) AS DOUBLE) / COUNT(*) AS adult_share
+  FROM title t JOIN title_genre g USING (title_id) WHERE t.title_type_name = 'movie' GROUP BY g.genre_name)
+WHERE adult_share > 0.2
+"""
+
 REFERENCE_SQL = {
+    "movies_rated_at_least": MOVIES_RATED_AT_LEAST_SQL,
+    "adult_movies_after": ADULT_MOVIES_AFTER_SQL,
+    "titles_of_year": TITLES_OF_YEAR_SQL,
+    "acclaimed_titles": ACCLAIMED_TITLES_SQL,
+    "earliest_titles": EARLIEST_TITLES_SQL,
+    "latest_movies": LATEST_MOVIES_SQL,
+    "top_titles_genre_period": TOP_TITLES_GENRE_PERIOD_SQL,
+    "adult_share_by_genre": ADULT_SHARE_BY_GENRE_SQL,
     "director_ratings": DIRECTOR_RATINGS_SQL,
     "rating_over_peers": RATING_OVER_PEERS_SQL,
     "top_directors_per_year": TOP_DIRECTORS_PER_YEAR_SQL,
