@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmgrid.llm.sharing import join_sized, stored
+from filmgrid.llm.sharing import drop_marked, join_sized, stored
 from filmgrid.llm.words import U64
 
 
@@ -132,6 +132,4 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 def without_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one row of each group of equal texts; the columns stay as they are."""
-    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
-    gone = stored(exact_copies(docs, id_col, text_col).where("not kept").select(F.col("row").alias("_row")))
-    return join_sized(numbered, gone, "_row", "left_anti").select(*[numbered[c] for c in docs.columns])
+    return drop_marked(docs, exact_copies(docs, id_col, text_col))

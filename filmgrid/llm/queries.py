@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from filmgrid.llm.bpe import encode_texts, read_vocabulary
 from filmgrid.llm.exact_dedup import exact_copies
 from filmgrid.llm.language import train_language
+from filmgrid.llm.near_dedup import near_copies
 from filmgrid.llm.quality import train_quality
 
 
@@ -59,6 +60,11 @@ def duplicate_texts(spark: SparkSession, root: str) -> DataFrame:
     return exact_copies(_table(spark, root, "documents")).drop("row")
 
 
+def near_duplicate_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Groups documents whose five-word shingles have a similarity of 0.8 or more; of each group one stays."""
+    return near_copies(_table(spark, root, "documents")).drop("row")
+
+
 def text_quality(spark: SparkSession, root: str) -> DataFrame:
     """Scores every document's quality (1: good); a third of the labels, marked held_out, is kept from training."""
     docs = _table(spark, root, "documents")

@@ -23,6 +23,15 @@ def join_sized(left: DataFrame, right: DataFrame, on: str | list[str], how: str,
     return left.join(F.broadcast(right) if small else right.hint("merge"), on, how)
 
 
+def drop_marked(docs: DataFrame, marked: DataFrame) -> DataFrame:
+    """``docs`` without the rows that ``marked`` (row, kept) says aren't kept; row: the place in ``docs``."""
+    place = "_place"
+    while place in docs.columns:
+        place += "_"
+    gone = stored(marked.where("not kept").select(F.col("row").alias(place)))
+    return join_sized(docs.withColumn(place, F.monotonically_increasing_id()), gone, place, "left_anti").drop(place)
+
+
 def components(spark: SparkSession, links: DataFrame) -> DataFrame:
     """Connected components of ``links`` (a, b): one row (id, root) per linked id, root being the smallest.
 
