@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from filmgrid.llm.bpe import encode_texts, read_vocabulary
 from filmgrid.llm.exact_dedup import exact_copies
 from filmgrid.llm.language import train_language
+from filmgrid.llm.language_model import score_texts
+from filmgrid.llm.mixing import mixing_slots
 from filmgrid.llm.near_dedup import near_copies
 from filmgrid.llm.quality import train_quality
 
@@ -65,6 +67,18 @@ def near_duplicate_texts(spark: SparkSession, root: str) -> DataFrame:
     return near_copies(_table(spark, root, "documents")).drop("row")
 
 
+def source_mixture(spark: SparkSession, root: str) -> DataFrame:
+    """The reading order that takes equal text from all sources: each document's block and slot."""
+    return mixing_slots(_table(spark, root, "documents")).drop("row")
+
+
+def text_likelihood(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's log10 probability; a seventh of the documents, marked held_out, is kept from training."""
+    docs = _table(spark, root, "documents")
+    scored = score_texts(docs, "crc32(cast(cast(doc_id as string) as binary)) % 7 <> 2")
+    return scored.select("doc_id", (_share(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def text_quality(spark: SparkSession, root: str) -> DataFrame:
     """Scores every document's quality (1: good); a third of the labels, marked held_out, is kept from training."""
     docs = _table(spark, root, "documents")
