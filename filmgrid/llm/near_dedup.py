@@ -9,9 +9,9 @@ them can't change anything and stops, so long documents cost little more than on
 arrival for each shingle.
 
 Documents that agree in a whole band of registers share a bucket. Instead of all
-pairs of a bucket, each member meets the bucket's first one, and only documents
-that are still in different groups then meet each other. Every link is verified on
-the full texts. Documents with the same shingles count as one throughout.
+pairs of a bucket, each member meets the bucket's first one. For documents that are
+still in different groups then, the shingles themselves are compared, within bounded
+blocks that only give out links. Every link is verified on the full texts. Documents with the same shingles count as one throughout.
 """
 
 from __future__ import annotations
@@ -32,6 +32,8 @@ BANDS, IN_BAND = 20, 4
 REGISTERS = BANDS * IN_BAND
 #: Bytes of text that are sketched together.
 SKETCHED = 1 << 23
+#: Documents of one bucket that are compared with each other at a time.
+BLOCK = 1024
 _STEPS = np.random.default_rng(41).integers(1, 1 << 63, WORDS, dtype=U64) * U64(2) + U64(1)
 
 
@@ -96,23 +98,25 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def _sets(texts: pa.Array) -> list[np.ndarray]:
+    """Each text's distinct shingles, in order."""
+    out = []
+    for s in slices(texts):
+        hashed, docs = shingles(s)
+        order = np.argsort(docs, kind="stable")
+        out += [np.unique(x) for x in np.split(hashed[order], np.cumsum(np.bincount(docs, minlength=s.n))[:-1])]
+    return out
+
+
 def _similar(least: float):
     """Keeps the pairs (a, b, text_a, text_b) whose sets of shingles have a Jaccard similarity of ``least`` or more."""
 
-    def sets(texts: pa.Array) -> list[np.ndarray]:
-        out = []
-        for s in slices(texts):
-            hashed, docs = shingles(s)
-            order = np.argsort(docs, kind="stable")
-            out += [np.unique(x) for x in np.split(hashed[order], np.cumsum(np.bincount(docs, minlength=s.n))[:-1])]
-        return out
-
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch.column("text_a"), SKETCHED):
                 own = batch.slice(part.first, part.n)
                 close = []
-                for one, other in zip(sets(own.column("text_a")), sets(own.column("text_b")), strict=True):
+                for one, other in zip(_sets(own.column("text_a")), _sets(own.column("text_b")), strict=True):
                     both = len(np.intersect1d(one, other, assume_unique=True))
                     close.append(both >= least * (len(one) + len(other) - both))
                 yield own.select(["a", "b"]).filter(pa.array(close, pa.bool_()))
@@ -120,6 +124,71 @@ def _similar(least: float):
     return keep
 
 
+def _groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """The rows of each key from batches that are sorted by it."""
+    rest = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        table = pa.concat_tables([rest, table]) if rest is not None else table
+        keys = table.column(key).to_numpy()
+        cuts = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist()]
+        for a, b in zip(cuts, cuts[1:], strict=False):
+            yield table.slice(a, b - a)
+        rest = table.slice(cuts[-1])
+    if rest is not None and len(rest):
+        yield rest
+
+
+def _joining(least: float):
+    """From rows (part, row, root, text) sorted by part, links that join all documents of a part that belong together.
+
+    A document is compared exactly with all that are in other groups by then. For
+    each group that it joins one link goes out, so a part gives fewer links than it
+    has rows.
+    """
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in _groups(batches, "part"):
+            row = group.column("row").to_numpy()
+            _, label = np.unique(group.column("root").to_numpy(), return_inverse=True)
+            sets = _sets(group.column("text"))
+            size = np.array([*map(len, sets)])
+            first = np.cumsum(size) - size
+            distinct, shingle = np.unique(np.concatenate(sets), return_inverse=True)
+            held = np.zeros(len(distinct), np.int32)
+            ends: list[tuple[int, int]] = []
+            for i in np.flatnonzero(label != np.bincount(label).argmax()).tolist():
+                own = shingle[first[i] : first[i] + size[i]]
+                held[own] = 1
+                both = np.add.reduceat(held[shingle], first)
+                held[own] = 0
+                close = np.flatnonzero((both >= least * (size + size[i] - both)) & (label != label[i]))
+                joined, at = np.unique(label[close], return_index=True)
+                ends += [(int(row[i]), int(row[j])) for j in close[at]]
+                label[np.isin(label, joined)] = label[i]
+            if ends:
+                one, other = np.array(ends).T
+                yield pa.RecordBatch.from_pydict({"a": np.minimum(one, other), "b": np.maximum(one, other)})
+
+    return find
+
+
+def _links_between(placed: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """Links (a, b) that join documents of one bucket whose roots differ so far.
+
+    A bucket is compared in parts of bounded size: its rows are dealt into blocks,
+    and each two blocks make a part.
+    """
+    sizes = placed.groupBy("bucket").agg(F.min("root").alias("one"), F.max("root").alias("other"), F.count("*").alias("n"))
+    sizes = stored(sizes.where("one < other").select("bucket", F.ceil(F.col("n") / BLOCK).alias("blocks")))
+    dealt = join_sized(placed, sizes, "bucket", "inner").withColumn("block", F.expr("pmod(xxhash64(row), blocks)"))
+    dealt = dealt.withColumn("with", F.explode(F.expr("sequence(0L, blocks - 1)")))
+    dealt = stored(dealt.select(F.xxhash64("bucket", F.least("block", "with"), F.greatest("block", "with")).alias("part"), "row", "root"))
+    few = join_sized(texts, stored(dealt.select("row").distinct()), "row", "left_semi")
+    full = dealt.join(few, "row").repartition("part").sortWithinPartitions("part")
+    return full.select("part", "row", "root", "text").mapInArrow(_joining(least), "a long, b long").distinct()
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     """The links among ``pairs`` (a, b); ``texts`` has row and text."""
     pairs = stored(pairs)
@@ -160,13 +229,7 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     # What is left: members of one bucket that are in different groups so far.
     placed = join_sized(members, roots.withColumnRenamed("id", "row"), "row", "left").select("bucket", "row", F.coalesce("root", "row").alias("root"))
-    mixed = stored(placed.groupBy("bucket").agg(F.min("root").alias("one"), F.max("root").alias("other")).where("one < other").select("bucket"))
-    placed = stored(join_sized(placed, mixed, "bucket", "left_semi"))
-    groups = placed.select("bucket", "root").distinct()
-    apart = groups.withColumnRenamed("root", "root_a").join(groups.withColumnRenamed("root", "root_b"), "bucket").where("root_a < root_b")
-    apart = apart.join(placed.select("bucket", F.col("root").alias("root_a"), F.col("row").alias("a")), ["bucket", "root_a"])
-    apart = apart.join(placed.select("bucket", F.col("root").alias("root_b"), F.col("row").alias("b")), ["bucket", "root_b"])
-    more = stored(_verified(apart.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), rows.select("row", "text"), least))
+    more = stored(_links_between(placed, rows.select("row", "text"), least))
     if not more.isEmpty():
         roots = stored(components(spark, links.union(more)))
 
