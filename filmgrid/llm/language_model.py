@@ -132,6 +132,24 @@ def _softmax(weights: np.ndarray, bias: np.ndarray, rows: np.ndarray) -> np.ndar
     return odds
 
 
+def _sum_by_row(flat: np.ndarray, error: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The weight rows in ``flat`` (each feature's rows, token by token), how often each is there, and its summed error."""
+    order = np.argsort(flat.astype(np.uint16), kind="stable")
+    ordered, token = flat[order], order % len(error)
+    first = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
+    n = np.diff(np.append(first, len(ordered)))
+    total = error[token[first]]
+    for i in np.flatnonzero(n > 32).tolist():
+        total[i] = error[token[first[i] : first[i] + n[i]]].sum(0)
+    # The many rows with few tokens: their second tokens at once, then their third, and so on.
+    few, k = np.flatnonzero((n > 1) & (n <= 32)), 1
+    while len(few):
+        total[few] += error[token[first[few] + k]]
+        k += 1
+        few = few[n[few] > k]
+    return ordered[first], n, total
+
+
 def _train(shared, bias: np.ndarray, rate: float):
     """Gradient steps over a partition; gives its weights times the occurrences of each row, in blocks of rows."""
 
@@ -147,11 +165,9 @@ def _train(shared, bias: np.ndarray, rate: float):
                     some, own = rows[at : at + STEP], kind[at : at + STEP]
                     error = -_softmax(weights, bias, some)
                     error[np.arange(len(own)), own] += 1
-                    flat = some.T.ravel()
-                    order = np.argsort(flat, kind="stable")
-                    touched, first, n = np.unique(flat[order], return_index=True, return_counts=True)
+                    touched, n, total = _sum_by_row(some.T.ravel(), error)
                     seen[touched] += n
-                    weights[touched] += rate * np.add.reduceat(error[order % len(own)], first) / np.sqrt(seen[touched])[:, None]
+                    weights[touched] += rate / np.sqrt(seen[touched])[:, None] * total
         sums = np.concatenate([weights * seen[:, None], seen[:, None]], 1).reshape(-1, _BLOCK, CLASSES + 2)
         used = [b for b in range(len(sums)) if sums[b, :, -1].any()]
         yield pa.RecordBatch.from_pydict({"block": pa.array(used, pa.int64()), "sums": pa.array([sums[b].tobytes() for b in used], pa.binary())})
@@ -194,6 +210,18 @@ def _score(shared, weights_shared, bias: np.ndarray):
     return score
 
 
+def _most_frequent(counts: DataFrame) -> DataFrame:
+    """The tokens whose counts reach a bound that at most ``FREQUENT`` of them reach."""
+    level = F.floor(F.log2("n") * 16)
+    reached, least = 0, None
+    for r in sorted(counts.groupBy(level.alias("level")).count().collect(), reverse=True):  # at most 16 levels for each doubling
+        reached += r["count"]
+        if reached > FREQUENT:
+            break
+        least = r["level"]
+    return counts.where(level >= least) if least is not None else counts.where("false")
+
+
 def score_texts(docs: DataFrame, training: str, id_col: str = "doc_id", text_col: str = "text", rate: float = 0.1) -> DataFrame:
     """Scores every text with a model learned from the rows of ``docs`` for which the SQL condition ``training`` holds.
 
@@ -211,7 +239,7 @@ def score_texts(docs: DataFrame, training: str, id_col: str = "doc_id", text_col
     counts = learned.mapInArrow(_count, "token long, spelling long, n long")
     counts = stored(counts.groupBy("token").agg(F.min("spelling").alias("spelling"), F.sum("n").alias("n")))
     size = counts.agg(F.count("*").alias("types"), F.coalesce(F.sum("n"), F.lit(0)).alias("all")).first()
-    top = counts.orderBy(F.desc("n"), "token").limit(FREQUENT).toPandas()
+    top = _most_frequent(counts).orderBy(F.desc("n"), "token").toPandas()
     spelling, n = top["spelling"].to_numpy(np.int64).view(U64), top["n"].to_numpy(np.int64)
     known = Vocabulary(np.zeros(0, U64), n[:0], n[:0], _centres(spelling, n))
     token = top["token"].to_numpy(np.int64).view(U64)
