@@ -18,6 +18,8 @@ from filmgrid.llm.language_model import score_texts
 from filmgrid.llm.mixing import mixing_slots
 from filmgrid.llm.near_dedup import near_copies
 from filmgrid.llm.quality import train_quality
+from filmgrid.llm.training_order import training_shards
+from filmgrid.llm.vectors import near_vectors
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -79,6 +81,17 @@ def text_likelihood(spark: SparkSession, root: str) -> DataFrame:
     return scored.select("doc_id", (_share(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
+def training_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """All documents as shards of fixed-length sequences in training order; token ids are the bytes of the text."""
+    docs = _table(spark, root, "documents").select("doc_id", F.encode("text", "UTF-8").alias("tokens"))
+    return training_shards(docs, "doc_id", "tokens")
+
+
+def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Links embeddings of a cosine of 0.9 or more and groups them; of each group one stays."""
+    return near_vectors(_table(spark, root, "embeddings"))
+
+
 def text_quality(spark: SparkSession, root: str) -> DataFrame:
     """Scores every document's quality (1: good); a third of the labels, marked held_out, is kept from training."""
     docs = _table(spark, root, "documents")
