@@ -152,7 +152,7 @@ def sample_features(docs: DataFrame, labelled: DataFrame, hashing: Hashing, most
     Only the chosen documents are turned into features and sent to the trainer.
     """
     chosen = labelled.where("label is not null").orderBy(F.xxhash64("id"), "id", "label").limit(most)
-    rows = docs.join(F.broadcast(chosen), "id").select(F.col("label").cast("int"), "text")
+    rows = docs.select("id", "text").join(F.broadcast(chosen.select("id", "label")), "id").select(F.col("label").cast("int"), "text")
     found = rows.mapInArrow(_shares(hashing), "label int, feature binary, share binary").toPandas()
     found = found.sort_values(["label", "feature", "share"], ignore_index=True)  # the same model whatever order tasks end in
     feature = [np.frombuffer(x, np.uint32) for x in found["feature"]]
