@@ -46,14 +46,14 @@ def rank_by_counts(df: DataFrame, keys: Sequence[str], value: str, descending: b
     Ranks come from counting rows per (group, value) and summing the counts
     of better values, so no task ever holds a whole group: only the small
     table of distinct values per group is windowed, then joined back.
-    Rows with a NULL value get NULL ranks.  Without keys the ranking is
+    Rows with a NULL value get NULL ranks, and count in the group's size.  Without keys the ranking is
     global and goes through :func:`_global_ranks`, which splits the value
     range into buckets so that no single task orders all distinct values.
     """
     if not keys:
         return _global_ranks(df, value, descending, prefix)
-    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
-    o = F.col(value).desc() if descending else F.col(value).asc()
+    counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+    o = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()
     w = Window.partitionBy(*keys).orderBy(o)
     ranked = counts.select(
         *keys,

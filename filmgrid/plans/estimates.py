@@ -23,7 +23,7 @@ def rating_quantiles_approx(spark: SparkSession, root, accuracy: int = 1000) ->
     of the exact rank (0.1% of n at the default).
     """
     c = as_catalog(spark, root)
-    r = one_title(c).where(F.col("rated") & F.col("rating").isNotNull())
+    r = one_title(c).where("rated")
     q = r.groupBy("title_type_name").agg(
         F.count(F.lit(1)).alias("rated_titles"),
         F.percentile_approx("rating", [0.25, 0.5, 0.75, 0.9], accuracy).alias("q"))

@@ -205,7 +205,7 @@ def quality_report(spark: SparkSession, root, fail_on_error: bool = False) -> Da
 
 
 def raise_on_failure(report: DataFrame) -> None:
-    failed = report.where((F.col("status") == "fail")).select("table_name", "check_name").limit(20).collect()
+    failed = report.where((F.col("status") == "fail")).select("table_name", "check_name").collect()
     if failed:
         raise QualityError("error-level checks failed: " + ", ".join(f"{r[0]}.{r[1]}" for r in failed))
 

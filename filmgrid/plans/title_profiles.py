@@ -163,7 +163,7 @@ def peer_outperformers(spark: SparkSession, root, share: float = 0.8) -> DataFra
     subsets = base.select("title_id", "release_year", "rating", F.explode(F.expr(
         "transform(sequence(1, cast(pow(2, size(genres)) as int) - 1), "
         "m -> filter(genres, (x, i) -> ((m >> i) & 1) = 1))")).alias("sub"))
-    sums = subsets.groupBy("release_year", "sub").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s"))
+    sums = subsets.groupBy("release_year", "sub").agg(F.count("rating").alias("n"), F.sum("rating").alias("s"))
     sign = F.when(F.size("sub") % 2 == 1, 1).otherwise(-1)
     union = subsets.join(sums, ["release_year", "sub"]).groupBy("title_id").agg(
         F.sum(sign * F.col("n")).alias("n"), F.sum(sign * F.col("s")).alias("s"))
