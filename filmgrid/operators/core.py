@@ -40,33 +40,44 @@ def has_all(df: DataFrame, key: str | Sequence[str], col: str, values: Sequence[
 
 
 def rank_by_counts(df: DataFrame, keys: Sequence[str], value: str, descending: bool = True,
-                   prefix: str = "") -> DataFrame:
+                   prefix: str = "", resolution: int = 1000) -> DataFrame:
     """Adds rank, dense rank, group size and percent rank of ``value`` within ``keys``.
 
-    Ranks come from counting rows per (group, value) and summing the counts
-    of better values, so no task ever holds a whole group: only the small
-    table of distinct values per group is windowed, then joined back.
-    Rows with a NULL value get NULL ranks, and count in the group's size.  Without keys the ranking is
-    global and goes through :func:`_global_ranks`, which splits the value
-    range into buckets so that no single task orders all distinct values.
+    Ranks come from counting rows per (group, value) and summing the counts of better
+    values, so no task ever holds a whole group. The values of a group are cut into
+    ranges by a fixed monotone function, ``floor(sign(v) * ln(1 + |v|) * resolution)``:
+    each spans about 0.1% of relative value, and their number stays in the thousands
+    whatever the scale. Values are ranked within their range; what lies before a range
+    is a prefix sum over the small table of range totals.
+
+    Rows with a NULL value get NULL ranks. They count in the size of a group, but not
+    in that of the global ranking, which has no keys.
     """
-    if not keys:
-        return _global_ranks(df, value, descending, prefix)
     counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
-    o = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()
-    w = Window.partitionBy(*keys).orderBy(o)
-    ranked = counts.select(
-        *keys,
-        value,
-        (F.coalesce(F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) + 1)
-        .cast("int").alias(prefix + "rank"),
-        F.row_number().over(w).cast("int").alias(prefix + "dense_rank"),
-        F.sum("_c").over(Window.partitionBy(*keys)).alias(prefix + "group_rows"),
-    ).withColumn(
-        prefix + "percent_rank",
-        F.when(F.col(prefix + "group_rows") > 1,
-               (F.col(prefix + "rank") - 1) / (F.col(prefix + "group_rows") - 1)).otherwise(F.lit(0.0)),
-    )
+    if not keys:
+        counts = counts.where(F.col(value).isNotNull())
+    v = F.col(value).cast("double")
+    counts = counts.withColumn("_b", F.coalesce(F.floor(F.signum(v) * F.log1p(F.abs(v)) * resolution), F.lit(0)))
+    known = F.col(value).isNotNull()
+    ranges = counts.groupBy(*keys, "_b").agg(
+        F.sum(F.when(known, F.col("_c"))).alias("_rows"), F.count(value).alias("_vals"), F.sum("_c").alias("_all"))
+
+    def order(c: str) -> Column:
+        return F.col(c).desc_nulls_last() if descending else F.col(c).asc_nulls_last()
+
+    def before(w, c: str) -> Column:
+        return F.coalesce(F.sum(c).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    across = Window.partitionBy(*keys).orderBy(order("_b"))
+    offsets = ranges.select(*keys, "_b", before(across, "_rows").alias("_row_off"), before(across, "_vals").alias("_val_off"),
+                            F.sum("_all").over(Window.partitionBy(*keys)).alias("_n"))
+    within = Window.partitionBy(*keys, "_b").orderBy(order(value))
+    rank = F.col("_row_off") + before(within, "_c") + 1
+    ranked = counts.join(offsets, [*keys, "_b"]).where(known).select(
+        *keys, value, rank.cast("int").alias(prefix + "rank"),
+        (F.col("_val_off") + F.row_number().over(within)).cast("int").alias(prefix + "dense_rank"),
+        F.col("_n").alias(prefix + "group_rows"),
+        F.when(F.col("_n") > 1, (rank - 1) / (F.col("_n") - 1)).otherwise(F.lit(0.0)).alias(prefix + "percent_rank"))
     return df.join(ranked, [*keys, value], "left")
 
 
@@ -74,38 +85,3 @@ def missing_members(array_col: Column, required: Sequence[str]) -> Column:
     """Required values absent from an array, in the order they are required."""
     req = F.array(*[F.lit(v) for v in required])
     return F.filter(req, lambda x: ~F.array_contains(array_col, x))
-
-
-def _global_ranks(df: DataFrame, value: str, descending: bool, prefix: str, resolution: int = 1000) -> DataFrame:
-    """Global rank, dense rank and percent rank of ``value`` without a single-partition window.
-
-    Distinct values are counted and cut into value ranges by a fixed
-    monotone function, ``floor(sign(v) * ln(1 + |v|) * resolution)``: each
-    range spans about 0.1% of relative value, so ranges stay small and
-    their number stays in the thousands whatever the scale of the values.
-    Values are ranked within their range (one window partition per range)
-    and each range's offset, the rows and distinct values before it, is a
-    prefix sum over the small table of range totals.
-    """
-    counts = df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_c"))
-    v = F.col(value).cast("double")
-    counts = counts.withColumn("_b", F.floor(F.signum(v) * F.log1p(F.abs(v)) * resolution))
-    per_bucket = counts.groupBy("_b").agg(F.sum("_c").alias("_rows"), F.count(F.lit(1)).alias("_vals"))
-    bo = F.col("_b").desc() if descending else F.col("_b").asc()
-    before = Window.orderBy(bo).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.select(
-        "_b", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_row_off"),
-        F.coalesce(F.sum("_vals").over(before), F.lit(0)).alias("_val_off"),
-        F.sum("_rows").over(Window.partitionBy()).alias("_n"))
-    o = F.col(value).desc() if descending else F.col(value).asc()
-    w = Window.partitionBy("_b").orderBy(o)
-    ranked = counts.join(F.broadcast(offsets), "_b").select(
-        value, "_n",
-        (F.col("_row_off") + F.coalesce(F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-         + 1).cast("int").alias(prefix + "rank"),
-        (F.col("_val_off") + F.row_number().over(w)).cast("int").alias(prefix + "dense_rank"))
-    ranked = ranked.select(
-        value, prefix + "rank", prefix + "dense_rank", F.col("_n").alias(prefix + "group_rows"),
-        F.when(F.col("_n") > 1, (F.col(prefix + "rank") - 1) / (F.col("_n") - 1)).otherwise(F.lit(0.0))
-        .alias(prefix + "percent_rank"))
-    return df.join(ranked, value, "left")

@@ -25,8 +25,8 @@ from filmgrid.functions import (
     strip_list_text,
     surrogate_key,
 )
-from filmgrid.sources.dumps import Lineage, stamp_lineage
-from filmgrid.sources.warehouse import RawTables
+from filmgrid.sources.dumps import LINEAGE_COLUMNS, Lineage, stamp_lineage
+from filmgrid.sources.warehouse import LOOKUPS, RawTables, Warehouse
 from filmgrid.plans.schemas import CANONICAL_SCHEMAS
 
 
@@ -320,10 +320,60 @@ class Catalog:
         return getattr(self, name)
 
 
+class _StoredRaw(RawTables):
+    """The raw tables and lookups as the loads stored them in a warehouse."""
+
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse.spark)
+        self.warehouse = warehouse
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._cache:
+            self._cache[name] = self.warehouse.read("lookup" if name in LOOKUPS else "raw", name)
+        return self._cache[name]
+
+
+class _Stored:
+    """A canonical table of a StoredCatalog, opened when it is first used."""
+
+    def __set_name__(self, owner: type, name: str) -> None:
+        self.name = name
+
+    def __get__(self, catalog: "StoredCatalog", owner: type) -> DataFrame:
+        if self.name not in catalog.tables:
+            catalog.tables[self.name] = catalog.raw.warehouse.read("canonical", self.name)
+        return catalog.tables[self.name].drop(*LINEAGE_COLUMNS)
+
+
+class StoredCatalog(Catalog):
+    """The canonical tables as a refresh stored them; nothing is rebuilt from the dumps.
+
+    ``tables`` may give versions that are already open, such as those a build returns.
+    """
+
+    def __init__(self, warehouse: Warehouse, tables: dict[str, DataFrame] | None = None):
+        super().__init__(_StoredRaw(warehouse))
+        self.tables = dict(tables or {})
+
+    title_type = _Stored()
+    genre = _Stored()
+    role = _Stored()
+    person = _Stored()
+    title_episode = _Stored()
+    title_context = _Stored()
+    title = _Stored()
+    title_genre = _Stored()
+    role_person = _Stored()
+    title_person_role = _Stored()
+    title_localized = _Stored()
+
+
 def as_catalog(spark: SparkSession, source) -> Catalog:
-    """A Catalog from a folder of raw tables, a RawTables, or a Catalog."""
+    """A Catalog from a folder of raw tables, a RawTables, a Warehouse that a refresh filled, or a Catalog."""
     if isinstance(source, Catalog):
         return source
+    if isinstance(source, Warehouse):
+        return StoredCatalog(source)
     if isinstance(source, RawTables):
         return Catalog(source)
     return Catalog.open(spark, source)

@@ -65,7 +65,17 @@ def credit_titles(c: Catalog, *roles: str) -> DataFrame:
     tpr = c.title_person_role.select("title_id", "person_id", "role_id")
     if roles:
         tpr = tpr.where(role_id_in(*roles))
-    return tpr.select("person_id", "title_id").distinct()
+    return distinct_credits(tpr, "person_id", "title_id")
+
+
+def distinct_credits(credits: DataFrame, *cols: str) -> DataFrame:
+    """Distinct values of columns with title_id among them, spread over all of them.
+
+    Credits come out of a join on the person. Without a shuffle of their own, a
+    distinct would run on that join's partitions, where one person may hold a tenth
+    of all rows.
+    """
+    return credits.select(*cols).repartition(*cols).distinct()
 
 
 def mean_std(df: DataFrame, keys, value: str, prefix: str) -> DataFrame:

@@ -188,13 +188,13 @@ class QualityError(RuntimeError):
     """An error-level data check failed."""
 
 
-def quality_report(spark: SparkSession, root, fail_on_error: bool = False) -> DataFrame:
+def quality_report(spark: SparkSession, root, fail_on_error: bool = True) -> DataFrame:
     """Runs the 80 declared checks over the canonical tables built from the raw tables.
 
     The canonical tables are checkpointed once so that each check reads
-    stored rows instead of rebuilding its table.  With ``fail_on_error`` an
-    error-level failure raises :class:`QualityError` after the report is
-    computed; otherwise the report says ``fail`` in its status column.
+    stored rows instead of rebuilding its table.  An error-level failure raises
+    :class:`QualityError` after the report is computed; without ``fail_on_error``
+    the report just says ``fail`` in its status column.
     """
     c = as_catalog(spark, root)
     ensure_checkpoint_dir(spark)

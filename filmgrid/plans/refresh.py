@@ -183,7 +183,9 @@ def build_title_person_role(spark, root):
 
 def _refresh(spark: SparkSession, landing_root: str, lookup_root: str, lineage: Lineage,
              wh: Warehouse) -> tuple[DataFrame, bool]:
-    raw_tables = {ds: load_dump(spark, landing_root, ds, lineage, wh) for ds in DATASETS}
+    with ThreadPoolExecutor(max_workers=len(DATASETS)) as pool:
+        loads = pool.map(lambda ds: load_dump(spark, landing_root, ds, lineage, wh), DATASETS)
+        raw_tables = dict(zip(DATASETS, loads))
     load_lookups(spark, lookup_root, wh)
     for name in LOOKUPS:
         raw_tables[name] = wh.read(LOOKUP, name)
@@ -243,15 +245,18 @@ def resume_catalog_refresh(spark: SparkSession, landing_root: str, lookup_root:
 
     The retry count is kept in the warehouse between attempts (or given).
     Every table is replaced, never appended, so the outcome equals one clean
-    run with that try number.  Success resets the count to 0; a failure
-    raises it, and once three retries are used no further attempt is made.
+    run with that try number.  An attempt counts from its start, so one that
+    crashes is not forgotten; success resets the count to 0, and once three
+    retries are used no further attempt is made.
     """
     wh = warehouse or Warehouse(spark)
     r = read_retries(spark, wh) if retries is None else int(retries)
     if r > MAX_RETRIES:
         raise QualityError(f"refresh gave up after {MAX_RETRIES} retries")
+    write_retries(spark, wh, r + 1)
     out, failed = _refresh(spark, landing_root, lookup_root, Lineage.of(snapshot_date, ingested_at, r + 1), wh)
-    write_retries(spark, wh, r + 1 if failed else 0)
+    if not failed:
+        write_retries(spark, wh, 0)
     if failed and raise_on_error:
         raise QualityError(f"error-level checks failed on try {r + 1}")
     return out.withColumn("snapshot_try", F.lit(r + 1))

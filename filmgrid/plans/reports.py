@@ -41,7 +41,9 @@ def person_main_role(spark: SparkSession, root, min_titles: int = 5, min_votes:
     pp = on_titles.groupBy("person_id").agg(
         F.count(F.lit(1)).alias("n"), F.min("number_of_votes").alias("min_votes"),
         F.sum("average_rating").alias("s"), F.count("average_rating").alias("rn"))
-    roles = tpr.groupBy("person_id", "role_id").agg(F.count(F.lit(1)).alias("rc")).join(
+    # a shuffle of its own keeps one busy person's credits from being counted in one task
+    spread = tpr.repartition("title_id", "person_id")
+    roles = spread.groupBy("person_id", "role_id").agg(F.count(F.lit(1)).alias("rc")).join(
         c.role.select("role_id", "role_name"), "role_id")
     top_role = top_n_per_group(roles, ["person_id"], [F.col("rc").desc(), F.col("role_name").asc()], 1).select(
         "person_id", F.col("role_name").alias("most_common_role"))

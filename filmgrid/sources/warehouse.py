@@ -1,12 +1,14 @@
 """Where tables live: the given raw tables, and the warehouse jobs write to.
 
-Tables are Parquet folders.  A *replace* overwrites a table whole (rows and
-schema) through Spark's file commit protocol, so a failed or repeated task
-never leaves partial rows behind and a rerun gives the same table.
+Tables are Parquet folders.  A *replace* writes a table whole (rows and
+schema) as a new version through Spark's file commit protocol, so a failed or
+repeated task never leaves partial rows behind and a rerun gives the same table.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -64,6 +66,12 @@ def enforce_contract(df: DataFrame, schema: StructType, extra: list[str] | None
 class Warehouse:
     """Parquet tables under one root folder, grouped in layers (raw, lookup, canonical).
 
+    Each write of a table goes to a new version folder, which counts once Spark has
+    committed it (its ``_SUCCESS`` file). Readers take the newest committed version,
+    so a table can be replaced while others read it, DataFrames of earlier versions
+    stay readable, and a failed write leaves the old table in place. Old versions are
+    kept; ``old_versions`` lists the folders that can go once nothing reads them.
+
     Without an explicit root, the tables go under the session's warehouse
     folder, which a cluster points at shared storage.
     """
@@ -77,17 +85,38 @@ class Warehouse:
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
+    def _versions(self, layer: str, name: str) -> list[tuple[str, bool]]:
+        """Version folder names in the order they were started, each with whether it is complete."""
+        jvm = self.spark.sparkContext._jvm
+        folder = jvm.org.apache.hadoop.fs.Path(self.path(layer, name))
+        fs = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(folder):
+            return []
+        names = sorted(f.getPath().getName() for f in fs.listStatus(folder) if f.getPath().getName().startswith("v"))
+        return [(n, fs.exists(jvm.org.apache.hadoop.fs.Path(f"{self.path(layer, name)}/{n}/_SUCCESS"))) for n in names]
+
     def replace(self, df: DataFrame, layer: str, name: str) -> DataFrame:
-        """Overwrites the table whole and returns it read back from storage."""
-        df.write.mode("overwrite").parquet(self.path(layer, name))
-        return self.read(layer, name)
+        """Writes a new version of the table and returns it read back from storage."""
+        return self.spark.read.parquet(self.write(df, layer, name))
+
+    def write(self, df: DataFrame, layer: str, name: str) -> str:
+        """Writes a new version of the table and returns its folder."""
+        started = self._versions(layer, name)
+        number = int(started[-1][0][1:11]) + 1 if started else 1
+        version = f"{self.path(layer, name)}/v{number:010d}-{uuid.uuid4().hex}"
+        df.write.parquet(version)
+        return version
 
     def read(self, layer: str, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(layer, name))
+        complete = [n for n, done in self._versions(layer, name) if done]
+        if not complete:
+            raise FileNotFoundError(f"no table {layer}/{name} in {self.root}")
+        return self.spark.read.parquet(f"{self.path(layer, name)}/{complete[-1]}")
 
     def exists(self, layer: str, name: str) -> bool:
-        try:
-            self.read(layer, name)
-            return True
-        except Exception:
-            return False
+        return any(done for _, done in self._versions(layer, name))
+
+    def old_versions(self, layer: str, name: str) -> list[str]:
+        """Folders of all complete versions but the newest."""
+        complete = [n for n, done in self._versions(layer, name) if done]
+        return [f"{self.path(layer, name)}/{n}" for n in complete[:-1]]

@@ -105,10 +105,11 @@ def test_collaboration_reach_against_bfs(spark):
         d = dist(p)
         assert got[p].first_degree_connections == sum(1 for v in d.values() if v == 1)
         assert got[p].second_degree_connections == sum(1 for v in d.values() if v == 2)
-        others = [d[q] for q in listed if q != p and q in d and d[q] <= 3]
+        others = [n for n in d.values() if 0 < n <= 3]
         want = sum(others) / len(others) if others else None
         assert got[p].avg_path_length_to_others == want
-    assert [p for p in listed if got[p].is_most_connected] == ["nm1"]
+    # nm6 has one neighbour and no one further away
+    assert [p for p in listed if got[p].is_most_connected] == ["nm6"]
 
 
 def test_global_ranks_match_brute_force(spark):
