@@ -6,7 +6,8 @@ closer neighbour already leads to. The lists of all shards are joined by vector.
 The search then walks these ties: greedily from the shard's medoid, and from the
 vector's own place, and it goes on through everything in range until nothing new is
 in range. All similarities are computed in double precision on the vectors
-themselves. A sample of vectors is compared with all others to measure recall; if it
+themselves. A shard that many vectors crowd into is dealt into blocks, and each two
+blocks are searched together, so no task holds a whole crowd. A sample of vectors is compared with all others to measure recall; if it
 is too low, shards overlap more and the search runs again.
 """
 
@@ -23,6 +24,8 @@ from filmgrid.llm.sharing import components, join_sized, stored
 
 #: Vectors that centres are fitted on, and vectors a centre; candidates and ties of a vector; queries of the audit.
 FITTED, A_SHARD, CANDIDATES, TIES, AUDITED = 20_000, 1000, 40, 20, 256
+#: Vectors of one shard that a task takes at a time, twice over: larger shards are dealt into blocks.
+BLOCK = 8000
 #: Shards a vector is in, widened step by step while the audit finds a lower recall than this.
 OVERLAPS, RECALL = (3, 6, 12), 0.98
 
@@ -116,15 +119,17 @@ def _search(least: float):
         batch = batch.take(pa.array(order))
         ids, copies = batch.column("id").to_numpy(), batch.column("copies").to_numpy()
         shards = np.array(batch.column("shards").to_pylist()).reshape(len(ids), -1)
-        here = batch.column("shard")[0].as_py()
+        here, block = batch.column("shard")[0].as_py(), batch.column("block").to_numpy()
+        one_block = batch.column("low")[0] == batch.column("high")[0]
         ties = []
         for found in batch.column("ties").to_pylist():
             place = np.minimum(np.searchsorted(ids, found), len(ids) - 1).astype(np.int64)
             ties.append(place[ids[place] == found] if len(found) else place)
         q, to = in_range(_matrix(batch.column("vector")), ties, least)
-        # A link is counted in the first of the shards that hold both of its ends.
+        # A link is counted in the first of the shards that hold both of its ends, and there where its blocks meet.
         common = (shards[q][:, :, None] == shards[to][:, None, :]).any(2)
         counted = np.where(common, shards[q], np.iinfo(np.int64).max).min(1, initial=np.iinfo(np.int64).max) == here
+        counted &= one_block | (block[q] != block[to])
         links = np.bincount(q[counted], copies[to[counted]], len(ids)).astype(np.int64)
         label, before = np.arange(len(ids)), None
         while before is None or (label != before).any():
@@ -137,7 +142,7 @@ def _search(least: float):
 
 
 def _linked(nodes: DataFrame, centres: np.ndarray, overlap: int, least: float) -> DataFrame:
-    """For each vector and shard: its links counted there, and the smallest id that it reaches there."""
+    """For each vector, shard and pair of blocks: its links counted there, and the smallest id that it reaches there."""
 
     @F.arrow_udf("array<long>")
     def nearest(vectors: pa.Array) -> pa.Array:
@@ -146,9 +151,14 @@ def _linked(nodes: DataFrame, centres: np.ndarray, overlap: int, least: float) -
 
     dealt = stored(nodes.withColumn("shards", nearest("vector")))
     members = dealt.withColumn("shard", F.explode("shards"))
-    ties = members.select("shard", "id", "vector").groupBy("shard").applyInArrow(_tie, "id long, ties array<long>")
+    sizes = stored(members.groupBy("shard").agg(F.ceil(F.count("*") / BLOCK).alias("blocks")))
+    members = join_sized(members, sizes, "shard", "inner").withColumn("block", F.expr("pmod(xxhash64(id), blocks)"))
+    members = members.withColumn("with", F.explode(F.expr("sequence(0L, blocks - 1)")))
+    members = members.withColumns({"low": F.least("block", "with"), "high": F.greatest("block", "with")}).drop("blocks", "with")
+    part = ["shard", "low", "high"]
+    ties = members.select(*part, "id", "vector").groupBy(*part).applyInArrow(_tie, "id long, ties array<long>")
     ties = stored(ties.groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("ties"))).alias("ties")))
-    return stored(members.join(ties, "id").groupBy("shard").applyInArrow(_search(least), "id long, links long, label long"))
+    return stored(members.join(ties, "id").groupBy(*part).applyInArrow(_search(least), "id long, links long, label long"))
 
 
 def _audit(nodes: DataFrame, found: DataFrame, least: float) -> float:

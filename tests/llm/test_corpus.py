@@ -172,7 +172,9 @@ def test_quality_and_language_on_held_out_texts(spark):
     assert all(x["p"]["lang"] == ("und" if x["id"] >= 800 else x["label"]) for x in got)
 
 
-def test_near_vectors_against_all_pairs(spark):
+@pytest.mark.parametrize("block", [vectors.BLOCK, 900])
+def test_near_vectors_against_all_pairs(spark, monkeypatch, block):
+    monkeypatch.setattr(vectors, "BLOCK", block)  # the smaller one splits every shard
     r = np.random.default_rng(8)
     x = r.normal(size=(2500, 24))
     x[500:900] = x[r.integers(0, 20, 400)] + r.normal(size=(400, 24)) * 0.12
