@@ -24,6 +24,8 @@ from filmgrid.llm.sharing import components, join_sized, stored
 
 #: Vectors that centres are fitted on, and vectors a centre; candidates and ties of a vector; queries of the audit.
 FITTED, A_SHARD, CANDIDATES, TIES, AUDITED = 20_000, 1000, 40, 20, 256
+#: Queries that walk the graph at a time: in a crowd each one meets thousands of vectors.
+QUERIES = 256
 #: Vectors of one shard that a task takes at a time, twice over: larger shards are dealt into blocks.
 BLOCK = 8000
 #: Shards a vector is in, widened step by step while the audit finds a lower recall than this.
@@ -89,8 +91,8 @@ def in_range(x: np.ndarray, ties: list[np.ndarray], least: float) -> tuple[np.nd
     other, first = other[order], np.searchsorted(one[order], np.arange(n + 1))
     medoid = int((x @ x.sum(0)).argmax())
     hits: list[tuple[np.ndarray, np.ndarray]] = []
-    for at in range(0, n, 1024):
-        queries = np.arange(at, min(n, at + 1024))
+    for at in range(0, n, QUERIES):
+        queries = np.arange(at, min(n, at + QUERIES))
         seen = np.zeros((len(queries), n), bool)
         seen[queries - at, queries] = seen[:, medoid] = True
         best = x[queries] @ x[medoid]
