@@ -80,6 +80,20 @@ class Vocabulary:
     kind: np.ndarray
     centres: np.ndarray
     log_mass: np.ndarray | None = None  # log10 by class, the end token's last
+    start: np.ndarray | None = None  # the place of the first token with each value of the leading bits
+
+    def place(self, hashed: np.ndarray) -> np.ndarray:
+        """Where each hash is among the tokens, if it is there."""
+        if self.start is None:
+            self.start = np.searchsorted(self.token, np.arange(1 << 20, dtype=U64) << U64(44)).astype(np.int32)
+        last = max(0, len(self.token) - 1)
+        at = np.minimum(self.start[hashed >> U64(44)], last)
+        ahead = np.flatnonzero(self.token[at] < hashed) if len(self.token) else at[:0]
+        while len(ahead):
+            ahead = ahead[at[ahead] < last]
+            at[ahead] += 1
+            ahead = ahead[self.token[at[ahead]] < hashed[ahead]]
+        return at
 
     def classes(self, spelling: np.ndarray) -> np.ndarray:
         out = np.zeros(len(spelling), np.int64)
@@ -90,7 +104,7 @@ class Vocabulary:
 
     def look_up(self, hashed: np.ndarray, spelling: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Class and count of each token; the count is -1 where only the joined counts know."""
-        at = np.minimum(np.searchsorted(self.token, hashed), max(0, len(self.token) - 1))
+        at = self.place(hashed)
         found = self.token[at] == hashed if len(self.token) else np.zeros(len(hashed), bool)
         kind, count = np.full(len(hashed), CLASSES), np.full(len(hashed), -1)
         kind[found], count[found] = self.kind[at[found]], self.count[at[found]]
@@ -123,9 +137,10 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _softmax(weights: np.ndarray, bias: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    odds = weights[rows[:, 0]] + bias
+    odds = weights.take(rows[:, 0], 0)
+    odds += bias
     for j in range(1, FEATURES):
-        odds += weights[rows[:, j]]
+        odds += weights.take(rows[:, j], 0)
     odds -= odds.max(1, keepdims=True)
     np.exp(odds, out=odds)
     odds /= odds.sum(1, keepdims=True)
@@ -138,13 +153,13 @@ def _sum_by_row(flat: np.ndarray, error: np.ndarray) -> tuple[np.ndarray, np.nda
     ordered, token = flat[order], order % len(error)
     first = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
     n = np.diff(np.append(first, len(ordered)))
-    total = error[token[first]]
+    total = error.take(token[first], 0)
     for i in np.flatnonzero(n > 32).tolist():
-        total[i] = error[token[first[i] : first[i] + n[i]]].sum(0)
+        total[i] = error.take(token[first[i] : first[i] + n[i]], 0).sum(0)
     # The many rows with few tokens: their second tokens at once, then their third, and so on.
     few, k = np.flatnonzero((n > 1) & (n <= 32)), 1
     while len(few):
-        total[few] += error[token[first[few] + k]]
+        total[few] += error.take(token[first[few] + k], 0)
         k += 1
         few = few[n[few] > k]
     return ordered[first], n, total
@@ -167,7 +182,8 @@ def _train(shared, bias: np.ndarray, rate: float):
                     error[np.arange(len(own)), own] += 1
                     touched, n, total = _sum_by_row(some.T.ravel(), error)
                     seen[touched] += n
-                    weights[touched] += rate / np.sqrt(seen[touched])[:, None] * total
+                    total *= (rate / np.sqrt(seen[touched]))[:, None]
+                    weights[touched] += total
         sums = np.concatenate([weights * seen[:, None], seen[:, None]], 1).reshape(-1, _BLOCK, CLASSES + 2)
         used = [b for b in range(len(sums)) if sums[b, :, -1].any()]
         yield pa.RecordBatch.from_pydict({"block": pa.array(used, pa.int64()), "sums": pa.array([sums[b].tobytes() for b in used], pa.binary())})
