@@ -37,7 +37,8 @@ def test_rank_by_counts_matches_window_rank(spark):
     for g in "ab":
         vals = sorted([v for gg, v in rows if gg == g and v is not None], reverse=True)
         for v in set(vals):
-            want.add((g, v, vals.index(v) + 1, sorted(set(vals), reverse=True).index(v) + 1, len(vals)))
+            # the row without a value has no rank, but belongs to the group
+            want.add((g, v, vals.index(v) + 1, sorted(set(vals), reverse=True).index(v) + 1, len(vals) + 1))
     assert got == want
 
 
