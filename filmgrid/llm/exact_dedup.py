@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmgrid.llm.sharing import drop_marked, join_sized, stored
+from filmgrid.llm.sharing import drop_marked, join_sized, numbered, stored
 from filmgrid.llm.words import U64
 
 
@@ -101,18 +101,20 @@ def repeated_prints(prints: DataFrame, bits: int | None = None) -> DataFrame:
     return filters.groupBy("part").applyInArrow(_repeated, "print long")
 
 
-def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", row_col: str | None = None) -> DataFrame:
     """Finds equal texts and which row of each group stays: the one with the largest id.
 
     Returns one row per row of ``docs``: id, keep_id, group_size, kept,
-    text_sha256, and ``row``, the row's place in ``docs``. Null counts as an
+    text_sha256, and ``row``, the row's number in ``row_col``. Null counts as an
     empty text, and empty texts are copies of each other. Rows that repeat both
     id and text are copies as well: the last of them stays. A null id is smaller
-    than any other. Other columns are ignored. ``docs`` must give the same rows
-    in the same partitions each time, as a table read from files does.
+    than any other. Other columns are ignored. Without ``row_col``, ids and texts are
+    stored and numbered first; with it, ``docs`` must be stored with these numbers.
     """
+    if row_col is None:
+        docs, row_col = numbered(docs.select(*dict.fromkeys([id_col, text_col])))
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    rows = docs.select(F.col(id_col).alias("id"), text.alias("text"), F.monotonically_increasing_id().alias("row"))
+    rows = docs.select(F.col(id_col).alias("id"), text.alias("text"), F.col(row_col).alias("row"))
     marked = rows.withColumn("print", F.xxhash64("text"))
     repeated = stored(repeated_prints(marked.select("print")))
     # Grouping by the text itself is the comparison of bytes; copies meet within each partition first.
@@ -132,4 +134,5 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 def without_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one row of each group of equal texts; the columns stay as they are."""
-    return drop_marked(docs, exact_copies(docs, id_col, text_col))
+    docs, place = numbered(docs)
+    return drop_marked(docs, place, exact_copies(docs, id_col, text_col, place))

@@ -216,6 +216,7 @@ def _score(shared, weights_shared, bias: np.ndarray):
                 own = batch.slice(s.first, s.n)
                 yield pa.RecordBatch.from_pydict({
                     "row": own.column("row"),
+                    "id": own.column("id"),
                     "n_tokens": np.bincount(owner, minlength=s.n),
                     "frequent": np.bincount(owner, ~rare, s.n).astype(np.int64),
                     "log_counts": np.bincount(owner, np.log10(np.where(rare, 0, count) + 1.0), s.n),
@@ -247,7 +248,7 @@ def score_texts(docs: DataFrame, training: str, id_col: str = "doc_id", text_col
     are runs without ASCII white space, with A-Z as a-z, and one end for each text;
     a null or empty text has the end alone. Without training text every token is
     unknown. Tokens are told apart by 64-bit hashes. ``docs`` must give the same rows
-    in the same partitions each time, as a table read from files does.
+    each time, in any order.
     """
     spark = docs.sparkSession
     text = F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text")
@@ -287,11 +288,12 @@ def score_texts(docs: DataFrame, training: str, id_col: str = "doc_id", text_col
         sums = np.frombuffer(bytes(r["sums"]), np.float32).reshape(_BLOCK, CLASSES + 2)
         weights[r["block"] * _BLOCK : (r["block"] + 1) * _BLOCK] = sums[:, :-1] / np.maximum(sums[:, -1:], 1)
 
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), text)
-    parts = stored(rows.mapInArrow(_score(shared, spark.sparkContext.broadcast(weights), bias), "row long, n_tokens long, frequent long, log_counts double, model double, rare array<long>"))
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), text)
+    kind = dict(rows.dtypes)["id"]
+    parts = stored(rows.mapInArrow(_score(shared, spark.sparkContext.broadcast(weights), bias), f"row long, id {kind}, n_tokens long, frequent long, log_counts double, model double, rare array<long>"))
     rare = parts.select("row", F.explode("rare").alias("token")).join(counts.select("token", "n"), "token")
     rare = stored(rare.groupBy("row").agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("n") + 1.0)).alias("rare_log")))
-    scored = join_sized(join_sized(docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id")), parts.drop("rare"), "row", "inner"), rare, "row", "left")
+    scored = join_sized(parts.drop("rare"), rare, "row", "left")
     log_counts = F.col("log_counts") + F.coalesce("rare_log", F.lit(0.0))
     return scored.select(
         F.col("id").alias(id_col),

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from filmgrid.llm.sharing import join_sized, stored
+from filmgrid.llm.sharing import join_sized, numbered, stored
 
 #: Characters in a block, and slots in a full frame: weights are kept to a thousandth.
 BLOCK_CHARS, FRAME = 100_000, 1000
@@ -63,21 +63,21 @@ def plan(blocks: Mapping[str, int], weights: Mapping[str, float], frame: int = F
     return rows
 
 
-def mixing_slots(docs: DataFrame, weights: Mapping[str, float] | None = None, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", block_chars: int = BLOCK_CHARS) -> DataFrame:
+def mixing_slots(docs: DataFrame, weights: Mapping[str, float] | None = None, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", block_chars: int = BLOCK_CHARS, row_col: str | None = None) -> DataFrame:
     """Gives every document its block and the slot in which that block is read.
 
     Returns one row per row of ``docs``: id, source, block, slot, and ``row``, its
-    place in ``docs``. ``weights`` are the shares of the text wanted from each
+    number in ``row_col`` or else its place in ``docs``. ``weights`` are the shares of the text wanted from each
     source, in any unit; a source that isn't named weighs 1, so without weights all
     are equal. No document is dropped or repeated. A null source is the source ''.
     A null or empty text has the volume of one character. A document longer than a
     block takes the slots of all blocks that it fills; it stands in the first.
-    ``docs`` must give the same rows in the same partitions each time, as a table
-    read from files does. Other columns are ignored.
+    Other columns are ignored. Numbers in ``row_col`` must be stored with ``docs``, as
+    ``numbered`` does.
     """
     spark = docs.sparkSession
     rows = docs.select(
-        F.monotonically_increasing_id().alias("row"),
+        (F.col(row_col) if row_col else F.monotonically_increasing_id()).alias("row"),
         F.col(id_col).alias("id"),
         F.coalesce(F.col(source_col).cast("string"), F.lit("")).alias("source"),
         F.greatest(F.length(F.coalesce(F.col(text_col).cast("string"), F.lit(""))), F.lit(1)).cast("long").alias("volume"),
@@ -106,6 +106,7 @@ def mixing_slots(docs: DataFrame, weights: Mapping[str, float] | None = None, id
 
 def mixed(docs: DataFrame, weights: Mapping[str, float] | None = None, source_col: str = "source", text_col: str = "text") -> DataFrame:
     """``docs`` in the order of their slots: reading the partitions one after another gives the wanted mixture."""
-    slots = stored(mixing_slots(docs, weights, docs.columns[0], text_col, source_col).select(F.col("row").alias("_row"), F.col("slot").alias("_slot")))
-    placed = join_sized(docs.withColumn("_row", F.monotonically_increasing_id()), slots, "_row", "inner")
-    return placed.repartitionByRange("_slot", "_row").sortWithinPartitions("_slot", "_row").drop("_slot", "_row")
+    docs, row = numbered(docs)
+    slots = stored(mixing_slots(docs, weights, row, text_col, source_col, row_col=row).select(F.col("row").alias(row), F.col("slot").alias("_slot")))
+    placed = join_sized(docs, slots, row, "inner")
+    return placed.repartitionByRange("_slot", row).sortWithinPartitions("_slot", row).drop("_slot", row)

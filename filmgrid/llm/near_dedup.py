@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmgrid.llm.sharing import components, drop_marked, join_sized, stored
+from filmgrid.llm.sharing import components, drop_marked, join_sized, numbered, stored
 from filmgrid.llm.words import U64, Slice, mix, slices
 
 WORDS = 5
@@ -199,19 +199,21 @@ def _verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     return met.select("a", "b", "text_a", "text_b").mapInArrow(_similar(least), "a long, b long")
 
 
-def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: float = 0.8) -> DataFrame:
+def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: float = 0.8, row_col: str | None = None) -> DataFrame:
     """Groups documents that are linked, directly or through others, by a Jaccard similarity of ``least`` or more.
 
     Returns one row per row of ``docs``: id, group_id (the smallest id of the
     group), group_size, kept (one row of each group: that with the smallest id),
-    and ``row``, the row's place in ``docs``. Words are runs without white space,
+    and ``row``, the row's number in ``row_col``. Words are runs without white space,
     in lower case. A text of under five words is one shingle. Texts without a
     word, null ones too, are alone. Rows that repeat an id are rows like others.
-    ``docs`` must give the same rows in the same partitions each time, as a table
-    read from files does. Other columns are ignored.
+    Other columns are ignored. Without ``row_col``, ids and texts are stored and
+    numbered first; with it, ``docs`` must be stored with these numbers.
     """
+    if row_col is None:
+        docs, row_col = numbered(docs.select(*dict.fromkeys([id_col, text_col])))
     spark = docs.sparkSession
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
+    rows = docs.select(F.col(row_col).alias("row"), F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     kind = dict(rows.dtypes)["id"]
     sketched = stored(rows.mapInArrow(_sketches, f"row long, id {kind}, empty boolean, same_a long, same_b long, bands array<long>"))
     worded = sketched.where("not empty")
@@ -251,4 +253,5 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 def without_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: float = 0.8) -> DataFrame:
     """``docs`` with one row of each group of near-duplicates; the columns stay as they are."""
-    return drop_marked(docs, near_copies(docs, id_col, text_col, least))
+    docs, place = numbered(docs)
+    return drop_marked(docs, place, near_copies(docs, id_col, text_col, least, place))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,19 +19,36 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def kept_rows(df: DataFrame) -> DataFrame:
+    """Computes ``df`` once into Parquet files beside the checkpoints: for wide rows of which later steps read some columns."""
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    path = f"{spark.sparkContext.getCheckpointDir()}/rows-{uuid.uuid4()}"
+    df.write.option("compression", "zstd").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` stored with a number for each row, in order, and the name of that column.
+
+    Numbers made anew in each job would differ: files are dealt to partitions by the cores at hand.
+    """
+    place = "_place"
+    while place in docs.columns:
+        place += "_"
+    return kept_rows(docs.withColumn(place, F.monotonically_increasing_id())), place
+
+
 def join_sized(left: DataFrame, right: DataFrame, on: str | list[str], how: str, most: int = BROADCAST_ROWS) -> DataFrame:
     """Joins a stored ``right`` of a few numbers a row: broadcast up to ``most`` rows, by shuffle beyond."""
     small = right.limit(most + 1).count() <= most
     return left.join(F.broadcast(right) if small else right.hint("merge"), on, how)
 
 
-def drop_marked(docs: DataFrame, marked: DataFrame) -> DataFrame:
-    """``docs`` without the rows that ``marked`` (row, kept) says aren't kept; row: the place in ``docs``."""
-    place = "_place"
-    while place in docs.columns:
-        place += "_"
+def drop_marked(docs: DataFrame, place: str, marked: DataFrame) -> DataFrame:
+    """``numbered`` rows without their number ``place``, and without those that ``marked`` (row, kept) says aren't kept."""
     gone = stored(marked.where("not kept").select(F.col("row").alias(place)))
-    return join_sized(docs.withColumn(place, F.monotonically_increasing_id()), gone, place, "left_anti").drop(place)
+    return join_sized(docs, gone, place, "left_anti").drop(place)
 
 
 def components(spark: SparkSession, links: DataFrame) -> DataFrame:

@@ -14,9 +14,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from filmgrid.llm.sharing import kept_rows
 from filmgrid.llm.words import U64, mix
 
 ROUNDS = 6
@@ -37,23 +39,22 @@ def slot_of(number: np.ndarray, n: int, key: int) -> np.ndarray:
     return out.astype(np.int64)
 
 
-def _cut(length: int, n: int, key: int, starts: dict[int, int]):
+def _cut(length: int):
+    """Sequences with their partition and their number in it."""
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        at = None
+        at = 0
         for batch in batches:
-            rows = batch.column("row").to_numpy()
-            if at is None and len(rows):
-                at = starts.get(int(rows[0]) >> 33, 0)
-            for first in range(0, len(rows), 512):
+            for first in range(0, len(batch), 512):
                 part = batch.slice(first, 512)
                 ids, pieces = [], []
                 for i, x in zip(part.column("id").to_pylist(), part.column("tokens").to_pylist(), strict=True):
                     new = [x[k : k + length] for k in range(0, len(x), length)]
                     pieces += new
                     ids += [i] * len(new)
-                slots = slot_of(np.arange(at, at + len(pieces)), n, key)
+                numbers = np.arange(at, at + len(pieces))
                 at += len(pieces)
-                yield pa.RecordBatch.from_pydict({"slot": slots, "id": pa.array(ids, part.schema.field("id").type), "tokens": pa.array(pieces, pa.binary())})
+                yield pa.RecordBatch.from_pydict({"part": np.full(len(pieces), TaskContext.get().partitionId()), "number": numbers, "id": pa.array(ids, part.schema.field("id").type), "tokens": pa.array(pieces, pa.binary())})
 
     return cut
 
@@ -65,17 +66,22 @@ def training_shards(docs: DataFrame, id_col: str, tokens_col: str, length: int =
     ``length``. Returns one row per shard: shard, first_slot, n_sequences, ids (the
     document of each sequence, by slot), tokens (the sequences end to end). A
     document's last sequence is filled up with zero bytes. Null and empty documents
-    have no sequence. ``docs`` must give the same rows in the same partitions each
-    time, as a table read from files does.
+    have no sequence. The sequences are stored with their numbers before they get slots.
     """
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.coalesce(F.col(tokens_col), F.lit(b"")).alias("tokens"))
-    sizes = rows.groupBy(F.expr("shiftright(row, 33)").alias("part")).agg(F.sum(F.ceil(F.octet_length("tokens") / length)).alias("n"))
-    starts, n = {}, 0
-    for r in sorted(sizes.collect()):  # one number for each partition
-        starts[r["part"]] = n
-        n += r["n"]
+    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(tokens_col), F.lit(b"")).alias("tokens"))
     kind = dict(rows.dtypes)["id"]
-    placed = rows.mapInArrow(_cut(length, n, key, starts), f"slot long, id {kind}, tokens binary")
+    cut = kept_rows(rows.mapInArrow(_cut(length), f"part long, number long, id {kind}, tokens binary"))
+    sizes = dict(cut.groupBy("part").count().collect())  # one number for each partition
+    starts, n = np.zeros(max(sizes, default=0) + 1, np.int64), 0
+    for part in sorted(sizes):
+        starts[part] = n
+        n += sizes[part]
+
+    @F.arrow_udf("long")
+    def slot(parts: pa.Array, numbers: pa.Array) -> pa.Array:
+        return pa.array(slot_of(starts[parts.to_numpy()] + numbers.to_numpy(), n, key))
+
+    placed = cut.select(slot("part", "number").alias("slot"), "id", "tokens")
 
     def assemble(group: pa.Table) -> pa.Table:
         group = group.sort_by("slot")

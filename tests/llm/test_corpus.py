@@ -205,6 +205,21 @@ def test_training_shards_round_trip(docs, none):
     assert training_shards(tokens.where("false"), "doc_id", "tokens").count() == 0
 
 
+def test_rows_that_come_in_another_order_each_time(spark):
+    texts = [prose(n // 2, 20 + n // 2) for n in range(120)]  # each text twice
+    base = spark.createDataFrame([(n, t, f"s{n % 2}") for n, t in enumerate(texts)], "doc_id long, text string, source string").repartition(4).localCheckpoint()
+    anew = F.udf(lambda _: random.SystemRandom().random(), "double").asNondeterministic()
+    moving = base.withColumn("by", anew("doc_id")).repartition(5, "by").sortWithinPartitions("by").drop("by")
+    for once in (without_copies(moving), without_near_copies(moving)):
+        assert sorted(r["text"] for r in once.collect()) == sorted(set(texts))
+    assert sorted(r["doc_id"] for r in mixed(moving).collect()) == list(range(120))
+    scores = score_texts(moving, "true").collect()
+    assert {r["doc_id"]: r["n_tokens"] for r in scores} == {n: len(t.split()) + 1 for n, t in enumerate(texts)}
+    shards = training_shards(moving.select("doc_id", F.encode("text", "UTF-8").alias("tokens")), "doc_id", "tokens", length=64, per_shard=50)
+    slots = [r["slot"] for r in sequences_from(shards, 0, 64).collect()]
+    assert sorted(slots) == list(range(sum(-(-len(t) // 64) for t in texts)))
+
+
 def test_audit_names_damaged_records(spark):
     pages = spark.createDataFrame([(i, f"http://e.example/{i}", "<p>" + prose(i, 50)) for i in range(900)] + [(900, None, None)], "page_id long, url string, html string")
     records = fixity.warc_records(pages, F.expr("page_id div 300"))
