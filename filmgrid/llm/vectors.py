@@ -1,14 +1,11 @@
-"""Near-duplicate vectors, found on a flat graph with pruned edges.
+"""Near-duplicate vectors, compared exactly within overlapping shards.
 
 Vectors are dealt to the shards of their nearest centres, several each, so shards
-overlap. In each shard every vector is tied to close ones, leaving out those that a
-closer neighbour already leads to. The lists of all shards are joined by vector.
-The search then walks these ties: greedily from the shard's medoid, and from the
-vector's own place, and it goes on through everything in range until nothing new is
-in range. All similarities are computed in double precision on the vectors
-themselves. A shard that many vectors crowd into is dealt into blocks, and each two
-blocks are searched together, so no task holds a whole crowd. A sample of vectors is compared with all others to measure recall; if it
-is too low, shards overlap more and the search runs again.
+overlap. In a shard every vector is compared with every other, in double precision:
+in a dense group no smaller set of comparisons is sure to reach all links. A shard
+that many vectors crowd into is dealt into blocks, and each two blocks are compared,
+so no task holds a whole crowd. A sample of vectors is compared with all others to
+measure recall; if it is too low, shards overlap more and the search runs again.
 """
 
 from __future__ import annotations
@@ -22,9 +19,9 @@ from pyspark.sql import functions as F
 
 from filmgrid.llm.sharing import components, join_sized, stored
 
-#: Vectors that centres are fitted on, and vectors a centre; candidates and ties of a vector; queries of the audit.
-FITTED, A_SHARD, CANDIDATES, TIES, AUDITED = 20_000, 1000, 40, 20, 256
-#: Queries that walk the graph at a time: in a crowd each one meets thousands of vectors.
+#: Vectors that centres are fitted on, and vectors a centre; vectors of each of the audit's two samples.
+FITTED, A_SHARD, AUDITED = 20_000, 1000, 256
+#: Vectors that are compared with a block at a time.
 QUERIES = 256
 #: Vectors of one shard that a task takes at a time, twice over: larger shards are dealt into blocks.
 BLOCK = 8000
@@ -51,93 +48,43 @@ def centres_of(sample: np.ndarray, k: int, rounds: int = 8) -> np.ndarray:
     return centres
 
 
-def pruned_ties(x: np.ndarray, slack: float = 1.2) -> list[np.ndarray]:
-    """For each vector, its closest ones without those that are closer, by ``slack``, to a chosen one."""
-    ties: list[np.ndarray] = []
-    n, width = len(x), min(CANDIDATES, len(x) - 1)
-    if width < 1:
-        return [np.zeros(0, np.int64)] * n
-    for at in range(0, n, 256):
-        own = x[at : at + 256]
-        close = own @ x.T
-        close[np.arange(len(own)), at + np.arange(len(own))] = -2
-        found = np.argpartition(-close, width - 1, axis=1)[:, :width]
-        found = np.take_along_axis(found, np.argsort(-np.take_along_axis(close, found, 1), axis=1, kind="stable"), 1)
-        far = 1 - np.take_along_axis(close, found, 1)
-        around, open_, rows = x[found], np.ones(found.shape, bool), np.arange(len(own))
-        chosen = np.zeros(found.shape, bool)
-        for _ in range(TIES):
-            pick, some = open_.argmax(1), open_.any(1)
-            chosen[rows[some], pick[some]] = True
-            between = 1 - np.einsum("bd,bld->bl", around[rows, pick], around)
-            open_ &= ~((slack * between <= far) & some[:, None])
-            open_[rows, pick] = False
-        ties += [found[i][chosen[i]] for i in rows]
-    return ties
-
-
-def _tie(batch: pa.Table) -> pa.Table:
-    ids = batch.column("id").to_numpy()
-    ties = pruned_ties(_matrix(batch.column("vector")))
-    return pa.table({"id": ids, "ties": pa.array([ids[t] for t in ties], pa.list_(pa.int64()))})
-
-
-def in_range(x: np.ndarray, ties: list[np.ndarray], least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (query, found) with a similarity of ``least`` or more; every vector is a query."""
-    n = len(x)
-    one = np.concatenate([np.repeat(np.arange(n), [*map(len, ties)]), *ties]).astype(np.int64)
-    other = np.concatenate([*ties, np.repeat(np.arange(n), [*map(len, ties)])]).astype(np.int64)
-    order = np.argsort(one, kind="stable")
-    other, first = other[order], np.searchsorted(one[order], np.arange(n + 1))
-    medoid = int((x @ x.sum(0)).argmax())
-    hits: list[tuple[np.ndarray, np.ndarray]] = []
-    for at in range(0, n, QUERIES):
-        queries = np.arange(at, min(n, at + QUERIES))
-        seen = np.zeros((len(queries), n), bool)
-        seen[queries - at, queries] = seen[:, medoid] = True
-        best = x[queries] @ x[medoid]
-        start = (best >= least) & (queries != medoid)
-        hits.append((queries[start], np.full(int(start.sum()), medoid)))
-        q, node = np.concatenate([queries, queries]), np.concatenate([queries, np.full(len(queries), medoid)])
-        while len(q):
-            counts = first[node + 1] - first[node]
-            to = other[np.arange(counts.sum()) + np.repeat(first[node] - np.cumsum(counts) + counts, counts)]
-            pair = np.unique(np.repeat(q, counts) * n + to)
-            q, to = pair // n, pair % n
-            new = ~seen[q - at, to]
-            q, to = q[new], to[new]
-            seen[q - at, to] = True
-            close = np.einsum("ij,ij->i", x[q], x[to])
-            hits.append((q[close >= least], to[close >= least]))
-            on = (close >= least) | (close > best[q - at])  # all in range, and what leads nearer
-            np.maximum.at(best, q - at, np.where(close < least, close, -1))
-            q, node = q[on], to[on]
-    return np.concatenate([a for a, _ in hits]), np.concatenate([b for _, b in hits])
+def in_range(x: np.ndarray, one: np.ndarray, other: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of different places, from ``one`` and ``other``, whose vectors have a similarity of ``least`` or more."""
+    close = x[one] @ x[other].T
+    q, to = np.nonzero(close >= least - 1e-9)
+    # A matrix product rounds by its shape: what is this near to the limit is computed alike for both ends.
+    edge = np.flatnonzero(close[q, to] < least + 1e-9)
+    q, to = one[q], other[to]
+    keep = q != to
+    keep[edge] &= np.einsum("ij,ij->i", x[q[edge]], x[to[edge]]) >= least
+    return q[keep], to[keep]
 
 
 def _search(least: float):
     def search(batch: pa.Table) -> pa.Table:
-        order = np.argsort(batch.column("id").to_numpy())
-        batch = batch.take(pa.array(order))
+        batch = batch.sort_by("id")
         ids, copies = batch.column("id").to_numpy(), batch.column("copies").to_numpy()
         shards = np.array(batch.column("shards").to_pylist()).reshape(len(ids), -1)
-        here, block = batch.column("shard")[0].as_py(), batch.column("block").to_numpy()
-        one_block = batch.column("low")[0] == batch.column("high")[0]
-        ties = []
-        for found in batch.column("ties").to_pylist():
-            place = np.minimum(np.searchsorted(ids, found), len(ids) - 1).astype(np.int64)
-            ties.append(place[ids[place] == found] if len(found) else place)
-        q, to = in_range(_matrix(batch.column("vector")), ties, least)
-        # A link is counted in the first of the shards that hold both of its ends, and there where its blocks meet.
-        common = (shards[q][:, :, None] == shards[to][:, None, :]).any(2)
-        counted = np.where(common, shards[q], np.iinfo(np.int64).max).min(1, initial=np.iinfo(np.int64).max) == here
-        counted &= one_block | (block[q] != block[to])
-        links = np.bincount(q[counted], copies[to[counted]], len(ids)).astype(np.int64)
-        label, before = np.arange(len(ids)), None
-        while before is None or (label != before).any():
-            before = label.copy()
-            np.minimum.at(label, q, before[to])
-            np.minimum.at(label, to, before[q])
+        here, low, high = (batch.column(c)[0].as_py() for c in ("shard", "low", "high"))
+        x, block = _matrix(batch.column("vector")), batch.column("block").to_numpy()
+        one, other = np.flatnonzero(block == low), np.flatnonzero(block == high)
+        links, label = np.zeros(len(ids), np.int64), np.arange(len(ids))
+        for at in range(0, len(one), QUERIES):
+            q, to = in_range(x, one[at : at + QUERIES], other, least)
+            # A link is counted in the first of the shards that hold both of its ends.
+            counted = np.ones(len(q), bool)
+            for a in shards.T:
+                for b in shards.T:
+                    counted &= (a[q] != b[to]) | (a[q] >= here)
+            links += np.bincount(q[counted], copies[to[counted]], len(ids)).astype(np.int64)
+            if low != high:
+                links += np.bincount(to[counted], copies[q[counted]], len(ids)).astype(np.int64)
+            first = np.flatnonzero(np.diff(q, prepend=-1))
+            for own, near in zip(q[first], np.split(to, first[1:]), strict=False):
+                if (label[near] != label[own]).any():
+                    joined = np.zeros(len(ids), bool)
+                    joined[label[near]] = joined[label[own]] = True
+                    label[joined[label]] = joined.argmax()
         return pa.table({"id": ids, "links": links, "label": ids[label]})
 
     return search
@@ -158,14 +105,14 @@ def _linked(nodes: DataFrame, centres: np.ndarray, overlap: int, least: float) -
     members = members.withColumn("with", F.explode(F.expr("sequence(0L, blocks - 1)")))
     members = members.withColumns({"low": F.least("block", "with"), "high": F.greatest("block", "with")}).drop("blocks", "with")
     part = ["shard", "low", "high"]
-    ties = members.select(*part, "id", "vector").groupBy(*part).applyInArrow(_tie, "id long, ties array<long>")
-    ties = stored(ties.groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("ties"))).alias("ties")))
-    return stored(members.join(ties, "id").groupBy(*part).applyInArrow(_search(least), "id long, links long, label long"))
+    return stored(members.groupBy(*part).applyInArrow(_search(least), "id long, links long, label long"))
 
 
 def _audit(nodes: DataFrame, found: DataFrame, least: float) -> float:
-    """The share of the true links of some vectors that was found."""
-    asked = nodes.orderBy(F.xxhash64("id")).limit(AUDITED).select("id", "vector").toArrow()
+    """The share of the true links of some vectors that was found: of any vectors, and of as many that have links."""
+    linked = found.where("links > 0").select("id").distinct()
+    asked = [x.orderBy(F.xxhash64("id")).limit(AUDITED).select("id") for x in (nodes, linked)]
+    asked = nodes.join(F.broadcast(asked[0].union(asked[1]).distinct()), "id").select("id", "vector").toArrow()
     ids, queries = asked.column("id").to_numpy(), _matrix(asked.column("vector"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,7 +136,8 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     component_id (the smallest id of the group), kept (whether it is that one).
     Vectors that are null, empty or zero, have a null or non-finite part, or
     another length than most, link with nothing. Equal vectors are searched once
-    and count as links of each other.
+    and count as links of each other. If a sample shows that too few links are found
+    even with the widest overlap, this is an error.
     """
     spark = vectors.sparkSession
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
@@ -204,8 +152,10 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     centres = centres_of(sample, min(len(sample), -(-n // A_SHARD)))
     for overlap in OVERLAPS:
         found = _linked(nodes, centres, overlap, least)
-        if _audit(nodes, found, least) >= RECALL or overlap >= len(centres):
+        if overlap >= len(centres) or (recall := _audit(nodes, found, least)) >= RECALL:
             break
+    else:
+        raise RuntimeError(f"only {recall:.1%} of the links were found with each vector in {overlap} shards")
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     roots = stored(components(spark, found.select(F.col("id").alias("a"), F.col("label").alias("b"))))
     nodes = nodes.join(links, "id").join(roots, "id", "left").select("vector", (F.col("links") + F.col("copies") - 1).alias("links"), F.coalesce("root", "id").alias("root"))

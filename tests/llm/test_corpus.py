@@ -188,6 +188,22 @@ def test_near_vectors_against_all_pairs(spark, monkeypatch, block):
     assert all(got[i]["n_links"] == 0 and got[i]["kept"] for i in range(3000, 3005))
 
 
+def test_links_between_dense_groups(spark, monkeypatch):
+    r = np.random.default_rng(4)
+    a, b = np.eye(32)[0], np.eye(32)[0] * 0.93 + np.eye(32)[1] * (1 - 0.93**2) ** 0.5
+    x = np.concatenate([a + r.normal(size=(150, 32)) * 0.002, b + r.normal(size=(150, 32)) * 0.002, r.normal(size=(300, 32))])
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    true = (unit @ unit.T >= 0.9).sum(1) - 1
+    assert true[:300].min() == 299
+    assert {r["vec_id"]: r["n_links"] for r in vectors.near_vectors(table).collect()} == dict(enumerate(true.tolist()))
+    # Many small shards without overlap cut the groups apart.
+    monkeypatch.setattr(vectors, "A_SHARD", 10)
+    monkeypatch.setattr(vectors, "OVERLAPS", (1,))
+    with pytest.raises(RuntimeError, match="of the links"):
+        vectors.near_vectors(table)
+
+
 def test_slots_are_a_permutation():
     for n in (1, 2, 5, 1000, 4097):
         assert sorted(slot_of(np.arange(n), n, 3).tolist()) == list(range(n))
