@@ -159,6 +159,7 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     roots = stored(components(spark, found.select(F.col("id").alias("a"), F.col("label").alias("b"))))
     nodes = nodes.join(links, "id").join(roots, "id", "left").select("vector", (F.col("links") + F.col("copies") - 1).alias("links"), F.coalesce("root", "id").alias("root"))
-    out = join_sized(rows, stored(nodes), "vector", "left")
+    # By shuffle: these rows hold whole vectors, which no process could take all of.
+    out = rows.join(stored(nodes).hint("merge"), "vector", "left")
     root = F.coalesce("root", "id")
     return out.select(F.col("id").alias(id_col), F.coalesce("links", F.lit(0)).cast("long").alias("n_links"), root.alias("component_id"), (root == F.col("id")).alias("kept"))

@@ -204,6 +204,16 @@ def test_links_between_dense_groups(spark, monkeypatch):
         vectors.near_vectors(table)
 
 
+def test_results_meet_vectors_by_shuffle(spark, capsys):
+    table = spark.createDataFrame([(1, [1.0, 0.0]), (2, [1.0, 0.0]), (3, [0.0, 1.0])], "vec_id long, embedding array<double>")
+    found = vectors.near_vectors(table)
+    assert sorted((r["vec_id"], r["n_links"], r["component_id"]) for r in found.collect()) == [(1, 1, 1), (2, 1, 1), (3, 0, 3)]
+    capsys.readouterr()
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_slots_are_a_permutation():
     for n in (1, 2, 5, 1000, 4097):
         assert sorted(slot_of(np.arange(n), n, 3).tolist()) == list(range(n))
