@@ -13,6 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from filmgrid.llm.bpe import encode_texts
 from filmgrid.llm.exact_dedup import without_copies
@@ -20,6 +21,7 @@ from filmgrid.llm.mixing import mixed
 from filmgrid.llm.near_dedup import without_near_copies
 from filmgrid.llm.quality import train_quality
 from filmgrid.llm.queries import word_vocabulary
+from filmgrid.llm.sharing import join_sized, stored
 from filmgrid.plans.quality import ensure_checkpoint_dir
 
 
@@ -46,8 +48,16 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Replaces each text by its token ids."""
-    coded = encode_texts(docs, word_vocabulary())
+    """Replaces each text by its token ids, and adds ``position``, the document's place in the mixture.
+
+    The order of ``docs`` is that of their Parquet files, by name, and of the rows in
+    them. Readers take files in another order, so later steps go by ``position``.
+    """
+    rows = docs.withColumns({"_file": F.col("_metadata.file_name"), "_row": F.col("_metadata.row_index")})
+    before = Window.orderBy(F.length("_file"), "_file").rowsBetween(Window.unboundedPreceding, -1)
+    files = stored(rows.groupBy("_file").count().select("_file", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start")))
+    rows = join_sized(rows, files, "_file", "inner").withColumn("position", F.col("_start") + F.col("_row")).drop("_file", "_row", "_start")
+    coded = encode_texts(rows.repartitionByRange("position").sortWithinPartitions("position"), word_vocabulary())
     return coded.withColumn("n_tokens", F.expr("cast(octet_length(token_ids) div 4 as long)"))
 
 

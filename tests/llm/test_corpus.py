@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from filmgrid.llm import fixity, language, quality, vectors
 from filmgrid.llm.bpe import Encoder, encode_texts, read_vocabulary
 from filmgrid.llm.exact_dedup import entries, exact_copies, filter_of, merged, without_copies
@@ -231,6 +232,13 @@ def test_training_shards_round_trip(docs, none):
     assert training_shards(tokens.where("false"), "doc_id", "tokens").count() == 0
 
 
+def test_encoding_keeps_the_order_of_the_mixture(spark, tmp_path):
+    docs = spark.createDataFrame([(n, prose(n, 5 + n * n)) for n in range(60)], "doc_id long, text string")
+    docs.repartitionByRange(6, "doc_id").sortWithinPartitions("doc_id").write.parquet(str(tmp_path / "mixed"))  # later files are larger
+    corpus_pipeline.encode(spark, spark.read.parquet(str(tmp_path / "mixed")), "").write.parquet(str(tmp_path / "coded"))
+    assert {r["doc_id"]: r["position"] for r in spark.read.parquet(str(tmp_path / "coded")).collect()} == {n: n for n in range(60)}
+
+
 def test_rows_that_come_in_another_order_each_time(spark):
     texts = [prose(n // 2, 20 + n // 2) for n in range(120)]  # each text twice
     base = spark.createDataFrame([(n, t, f"s{n % 2}") for n, t in enumerate(texts)], "doc_id long, text string, source string").repartition(4).localCheckpoint()
