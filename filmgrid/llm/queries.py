@@ -82,9 +82,9 @@ def text_likelihood(spark: SparkSession, root: str) -> DataFrame:
 
 
 def training_sequences(spark: SparkSession, root: str) -> DataFrame:
-    """All documents as shards of fixed-length sequences in training order; token ids are the bytes of the text."""
-    docs = _table(spark, root, "documents").select("doc_id", F.encode("text", "UTF-8").alias("tokens"))
-    return training_shards(docs, "doc_id", "tokens")
+    """All documents as shards in training order, in sequences of 1024 token ids of the word vocabulary, four bytes each."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    return training_shards(encode_texts(docs, word_vocabulary()), "doc_id", "token_ids", length=4 * 1024)
 
 
 def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:

@@ -10,15 +10,12 @@ after another, and resumes at any slot by its shard and the stride.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmgrid.llm.sharing import kept_rows
+from filmgrid.llm.sharing import numbered
 from filmgrid.llm.words import U64, mix
 
 ROUNDS = 6
@@ -39,65 +36,50 @@ def slot_of(number: np.ndarray, n: int, key: int) -> np.ndarray:
     return out.astype(np.int64)
 
 
-def _cut(length: int):
-    """Sequences with their partition and their number in it."""
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        at = 0
-        for batch in batches:
-            for first in range(0, len(batch), 512):
-                part = batch.slice(first, 512)
-                ids, pieces = [], []
-                for i, x in zip(part.column("id").to_pylist(), part.column("tokens").to_pylist(), strict=True):
-                    new = [x[k : k + length] for k in range(0, len(x), length)]
-                    pieces += new
-                    ids += [i] * len(new)
-                numbers = np.arange(at, at + len(pieces))
-                at += len(pieces)
-                yield pa.RecordBatch.from_pydict({"part": np.full(len(pieces), TaskContext.get().partitionId()), "number": numbers, "id": pa.array(ids, part.schema.field("id").type), "tokens": pa.array(pieces, pa.binary())})
-
-    return cut
-
-
 def training_shards(docs: DataFrame, id_col: str, tokens_col: str, length: int = 1024, per_shard: int = 2048, key: int = 1) -> DataFrame:
     """Shards of ``per_shard`` sequences, each ``length`` bytes of token ids, in the order that ``key`` gives.
 
     ``tokens_col`` is binary: token ids in a fixed number of bytes that divides
     ``length``. Returns one row per shard: shard, first_slot, n_sequences, ids (the
-    document of each sequence, by slot), tokens (the sequences end to end). A
-    document's last sequence is filled up with zero bytes. Null and empty documents
+    document of each sequence, by slot), lengths (the bytes of each that are token
+    ids), tokens (the sequences end to end). A document's last sequence is filled up
+    with zero bytes, which may look like a token: its length tells. Null and empty documents
     have no sequence. The sequences are stored with their numbers before they get slots.
     """
-    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(tokens_col), F.lit(b"")).alias("tokens"))
-    kind = dict(rows.dtypes)["id"]
-    cut = kept_rows(rows.mapInArrow(_cut(length), f"part long, number long, id {kind}, tokens binary"))
-    sizes = dict(cut.groupBy("part").count().collect())  # one number for each partition
+    rows = docs.select(F.col(id_col).alias("id"), F.col(tokens_col).alias("tokens")).where("octet_length(tokens) > 0")
+    pieces = F.expr(f"transform(sequence(0L, (octet_length(tokens) - 1) div {length}), k -> substring(tokens, cast(k * {length} + 1 as int), {length}))")
+    cut, place = numbered(rows.select("id", F.explode(pieces).alias("tokens")))
+    sizes = dict(cut.groupBy(F.shiftright(place, 33)).count().collect())  # one number for each partition, as these numbers are made
     starts, n = np.zeros(max(sizes, default=0) + 1, np.int64), 0
     for part in sorted(sizes):
         starts[part] = n
         n += sizes[part]
 
     @F.arrow_udf("long")
-    def slot(parts: pa.Array, numbers: pa.Array) -> pa.Array:
-        return pa.array(slot_of(starts[parts.to_numpy()] + numbers.to_numpy(), n, key))
+    def slot(places: pa.Array) -> pa.Array:
+        at = places.to_numpy()
+        return pa.array(slot_of(starts[at >> 33] + (at & ((1 << 33) - 1)), n, key))
 
-    placed = cut.select(slot("part", "number").alias("slot"), "id", "tokens")
+    kind = dict(cut.dtypes)["id"]
+    placed = cut.select(slot(place).alias("slot"), "id", "tokens")
 
     def assemble(group: pa.Table) -> pa.Table:
         group = group.sort_by("slot")
         first = group.column("slot")[0].as_py()
-        joined = b"".join(x.ljust(length, b"\0") for x in group.column("tokens").to_pylist())
+        pieces = group.column("tokens").to_pylist()
+        joined = b"".join(x.ljust(length, b"\0") for x in pieces)
         return pa.table({
             "shard": [first // per_shard], "first_slot": [first], "n_sequences": [len(group)],
-            "ids": pa.array([group.column("id").to_pylist()], pa.list_(group.schema.field("id").type)), "tokens": pa.array([joined], pa.binary()),
+            "ids": pa.array([group.column("id").to_pylist()], pa.list_(group.schema.field("id").type)),
+            "lengths": pa.array([[*map(len, pieces)]], pa.list_(pa.int32())), "tokens": pa.array([joined], pa.binary()),
         })
 
     by_shard = placed.groupBy(F.expr(f"slot div {per_shard}"))
-    return by_shard.applyInArrow(assemble, f"shard long, first_slot long, n_sequences long, ids array<{kind}>, tokens binary")
+    return by_shard.applyInArrow(assemble, f"shard long, first_slot long, n_sequences long, ids array<{kind}>, lengths array<int>, tokens binary")
 
 
 def sequences_from(shards: DataFrame, slot: int, length: int = 1024) -> DataFrame:
-    """The sequences from ``slot`` on, for a training run that resumes there: slot, id, tokens."""
-    rows = shards.where(F.col("first_slot") + F.col("n_sequences") > slot).select("first_slot", "tokens", F.posexplode("ids").alias("at", "id"))
-    cut = F.expr(f"substring(tokens, at * {length} + 1, {length})")
+    """The sequences from ``slot`` on, without filling, for a training run that resumes there: slot, id, tokens."""
+    rows = shards.where(F.col("first_slot") + F.col("n_sequences") > slot).select("first_slot", "lengths", "tokens", F.posexplode("ids").alias("at", "id"))
+    cut = F.expr(f"substring(tokens, at * {length} + 1, lengths[at])")
     return rows.select((F.col("first_slot") + F.col("at")).alias("slot"), "id", cut.alias("tokens")).where(F.col("slot") >= slot)

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from filmgrid.llm import fixity, language, quality, vectors
+from filmgrid.llm import fixity, language, quality, queries, vectors
 from filmgrid.llm.bpe import Encoder, encode_texts, read_vocabulary
 from filmgrid.llm.exact_dedup import entries, exact_copies, filter_of, merged, without_copies
 from filmgrid.llm.language_model import score_texts
@@ -239,6 +239,16 @@ def test_encoding_keeps_the_order_of_the_mixture(spark, tmp_path):
     assert {r["doc_id"]: r["position"] for r in spark.read.parquet(str(tmp_path / "coded")).collect()} == {n: n for n in range(60)}
 
 
+def test_training_sequences_hold_token_ids(spark, tmp_path, vocabulary):
+    texts = {1: "What!", 2: "!" * 3, 3: prose(6, 3000)}  # '!' is token 0, as the filling
+    spark.createDataFrame([*texts.items()], "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    back = {}
+    for r in sequences_from(queries.training_sequences(spark, str(tmp_path)), 0, 4096).collect():
+        back.setdefault(r["id"], []).append(bytes(r["tokens"]))
+    coded = dict(zip(texts, Encoder(vocabulary).encode([*texts.values()]), strict=True))
+    assert {i: sorted(x) for i, x in back.items()} == {i: sorted(x[k : k + 4096] for k in range(0, len(x), 4096)) for i, x in coded.items()}
+
+
 def test_rows_that_come_in_another_order_each_time(spark):
     texts = [prose(n // 2, 20 + n // 2) for n in range(120)]  # each text twice
     base = spark.createDataFrame([(n, t, f"s{n % 2}") for n, t in enumerate(texts)], "doc_id long, text string, source string").repartition(4).localCheckpoint()
