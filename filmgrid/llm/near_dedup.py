@@ -1,9 +1,9 @@
 """Near-duplicate documents by ProbMinHash sketches, banding, and exact verification.
 
-A document is its set of five-word shingles, each weighted by how often it
-occurs. In a sketch, every shingle sends arrivals at a rate that is its weight,
-each to a random register, and a register keeps the earliest. Two documents agree
-in a register with the probability Jaccard similarity of their weights. Once
+A document is its set of five-word shingles, however often each occurs. In a
+sketch, every shingle sends arrivals at the same rate, each to a random register,
+and a register keeps the earliest. Two documents agree in a register with a
+probability that is the Jaccard similarity of their sets. Once
 every register has had an arrival, a shingle whose clock has passed the latest of
 them can't change anything and stops, so long documents cost little more than one
 arrival for each shingle.
@@ -57,7 +57,7 @@ def shingles(s: Slice, words: int = WORDS) -> tuple[np.ndarray, np.ndarray]:
 
 
 def sketch(hashed: np.ndarray, docs: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """ProbMinHash registers (16 bits each) of n documents, and two hashes of each document's weighted shingles."""
+    """ProbMinHash registers (16 bits each) of n documents, and two hashes of each document's shingles and their counts."""
     low = U64((1 << 44) - 1)
     keys, counts = np.unique((docs.astype(U64) << U64(44)) | (hashed & low), return_counts=True)
     owner, code = (keys >> U64(44)).astype(np.int64), mix(keys & low)
@@ -66,18 +66,18 @@ def sketch(hashed: np.ndarray, docs: np.ndarray, n: int) -> tuple[np.ndarray, np
         np.add.at(same[:, j], owner, mix(code + U64(j + 1)) * counts.astype(U64))
     earliest = np.full(n * REGISTERS, np.inf)
     winner = np.zeros(n * REGISTERS, np.uint16)
-    rate, clock = 1 + np.log(counts), np.zeros(len(code))
+    clock = np.zeros(len(code))
     step = 0
     while len(code):
         step += 1
         drawn = mix(code + U64(step * 0x9E3779B97F4A7C15 % (1 << 64)))
-        clock = clock - np.log(((drawn >> U64(11)).astype(np.float64) + 0.5) / (1 << 53)) / rate
+        clock = clock - np.log(((drawn >> U64(11)).astype(np.float64) + 0.5) / (1 << 53))
         slot = owner * REGISTERS + (mix(drawn) % U64(REGISTERS)).astype(np.int64)
         np.minimum.at(earliest, slot, clock)
         won = clock == earliest[slot]
         winner[slot[won]] = code[won].astype(np.uint16)
         on = clock < earliest.reshape(n, REGISTERS).max(1)[owner]
-        code, owner, rate, clock = code[on], owner[on], rate[on], clock[on]
+        code, owner, clock = code[on], owner[on], clock[on]
     return winner.reshape(n, REGISTERS), same
 
 

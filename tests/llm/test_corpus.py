@@ -232,6 +232,13 @@ def test_training_shards_round_trip(docs, none):
     assert training_shards(tokens.where("false"), "doc_id", "tokens").count() == 0
 
 
+def test_near_copies_with_a_repeated_line(spark):
+    lines = [prose(900 + n, 40) for n in range(60)]
+    rows = [(n, t) for n, t in enumerate(lines)] + [(100 + n, " ".join([t] + t.split()[-12:] * 100)) for n, t in enumerate(lines)]
+    found = near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["group_id"] for r in found} == {i: i % 100 for i, _ in rows}
+
+
 def test_encoding_keeps_the_order_of_the_mixture(spark, tmp_path):
     docs = spark.createDataFrame([(n, prose(n, 5 + n * n)) for n in range(60)], "doc_id long, text string")
     docs.repartitionByRange(6, "doc_id").sortWithinPartitions("doc_id").write.parquet(str(tmp_path / "mixed"))  # later files are larger
