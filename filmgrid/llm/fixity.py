@@ -53,9 +53,11 @@ def audit(one: DataFrame, other: DataFrame) -> DataFrame:
 
     Returns file, offset, and state: ``changed``, ``missing`` (only ``one`` has it) or
     ``extra`` (only ``other`` has it). Equal replicas give no row. Null records hash as null and
-    count as changed against any other. A repeated (file, offset) is compared with each of its repeats.
+    count as changed against any other. A null file is a
+    file like others. A repeated (file, offset) is compared with each of its repeats.
     """
-    trees = [fixity_tree(x) for x in (one, other)]
+    # Within a struct, a null file equals itself.
+    trees = [fixity_tree(x.withColumn("file", F.struct("file"))) for x in (one, other)]
     parents = None
     for k in reversed(range(len(trees[0]))):
         a, b = (t[k] for t in trees)
@@ -67,4 +69,4 @@ def audit(one: DataFrame, other: DataFrame) -> DataFrame:
         differ = stored(a.join(b, ["file", "node"], "full").where("in_a is null or in_b is null or not (hash_a <=> hash_b)"))
         parents = differ.select("file", F.col("node").alias("up")).distinct()
     state = F.when(F.col("in_b").isNull(), "missing").when(F.col("in_a").isNull(), "extra").otherwise("changed")
-    return differ.select("file", F.col("node").alias("offset"), state.alias("state"))
+    return differ.select("file.file", F.col("node").alias("offset"), state.alias("state"))

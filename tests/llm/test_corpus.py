@@ -232,6 +232,11 @@ def test_training_shards_round_trip(docs, none):
     assert training_shards(tokens.where("false"), "doc_id", "tokens").count() == 0
 
 
+def test_audit_of_a_null_file(spark):
+    one, other = (spark.createDataFrame([(None, 0, b"a"), (None, 9, x), ("f", 0, b"c")], "file string, offset long, record binary") for x in (b"b", b"x"))
+    assert [tuple(r) for r in fixity.audit(one, other).collect()] == [(None, 9, "changed")]
+
+
 def test_near_copies_with_a_repeated_line(spark):
     lines = [prose(900 + n, 40) for n in range(60)]
     rows = [(n, t) for n, t in enumerate(lines)] + [(100 + n, " ".join([t] + t.split()[-12:] * 100)) for n, t in enumerate(lines)]
