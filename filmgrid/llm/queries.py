@@ -17,8 +17,12 @@ from filmgrid.llm.language import train_language
 from filmgrid.llm.language_model import score_texts
 from filmgrid.llm.mixing import mixing_slots
 from filmgrid.llm.near_dedup import near_copies
+from filmgrid.llm.periodic import periodic_runs
+from filmgrid.llm.posting_lists import nearest_vectors
 from filmgrid.llm.quality import train_quality
 from filmgrid.llm.training_order import training_shards
+from filmgrid.llm.sharing import BROADCAST_ROWS, stored
+from filmgrid.llm.vector_codes import digest, vector_codes
 from filmgrid.llm.vectors import near_vectors
 
 
@@ -108,3 +112,36 @@ def document_language(spark: SparkSession, root: str) -> DataFrame:
     model = train_language(docs.select(F.col("doc_id").alias("id"), "text"), known)
     found = docs.select("doc_id", (_share(4) == 2).alias("held_out"), model.predict(F.col("text")).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Per document (doc_id, text): its runs of repeating words, the longest of them, and digests of all runs and of the text without repeats."""
+    runs = docs.select("doc_id", periodic_runs("text").alias("found")).select("doc_id", "found.*")
+    longest = F.expr("array_max(transform(runs, r -> struct(r.length as length, -r.start as before, -r.period as shorter)))")
+    listed = F.expr("array_join(transform(runs, r -> concat(r.start, ',', r.length, ',', r.period, '\\n')), '')")
+    return runs.withColumn("longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("longest.before")).alias("start"),
+        F.col("longest.length").alias("length"),
+        (-F.col("longest.shorter")).alias("period"),
+        F.expr("1000 * longest.length div -longest.shorter").alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def compressed_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding as eight entry numbers, with its squared error and that of all vectors of its label."""
+    coded, books = vector_codes(_table(spark, root, "embeddings").select("vec_id", "embedding", "label"))
+    code = F.concat_ws("", F.transform("codes", lambda c: F.lpad(F.lower(F.hex(c)), 2, "0")))
+    coded = stored(coded.select("vec_id", code.alias("code"), "error", "label"))
+    labels = stored(coded.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error")))
+    labels = F.broadcast(labels) if labels.count() <= BROADCAST_ROWS else labels.hint("merge")
+    out = coded.join(labels, F.col("label").eqNullSafe(F.col("_label")))
+    return out.select("vec_id", "code", "error", "label_error", F.lit(digest(books)).alias("codebooks_sha256"))
+
+
+def similar_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest other embeddings, by inner product, of every twentieth one."""
+    return nearest_vectors(_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
