@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +40,9 @@ LINKS = 24
 AUDITED, RECALL = 256, 0.95
 #: Vectors, and queries, of one list that a task takes at a time: longer lists are dealt into blocks.
 BLOCK = 4096
+BLOCKS = ("list", "turn", "part")
+#: Results that a task gathers before it hands them on.
+RESULTS = 1 << 20
 #: Queries that are compared at a time, and numbers in a temporary array.
 AT_A_TIME, NUMBERS = 256, 1 << 22
 
@@ -169,17 +173,46 @@ def best_of(q: np.ndarray, x: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.n
     return tuple(np.concatenate(p) for p in zip(*found, strict=True))
 
 
+def _merged(found: list[tuple[np.ndarray, ...]], k: int) -> tuple[np.ndarray, ...]:
+    """Several results (query, id, score) as one: each pair once, and the first ``k`` of each query."""
+    query, ids, score = (np.concatenate(x) for x in zip(*found, strict=True))
+    order = np.lexsort((ids, query))
+    query, ids, score = query[order], ids[order], score[order]
+    once = np.append(True, (query[1:] != query[:-1]) | (ids[1:] != ids[:-1]))[: len(query)]
+    query, ids, score = query[once], ids[once], score[once]
+    keep = _first(query, score, ids, k)
+    return query[keep], ids[keep], score[keep]
+
+
 def _search(k: int):
-    def search(queries: pa.Table, members: pa.Table) -> pa.Table:
-        if not len(queries) or not len(members):
-            return pa.table({"query": pa.array([], pa.int64()), "id": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
-        row, col, score = best_of(matrix(queries["vector"]), matrix(members["vector"]), members["node"].to_numpy(), k)
-        ids = members["ids"].combine_chunks()
-        size = ids.value_lengths().to_numpy()[col]
-        every = ids.take(pa.array(col)).flatten().to_numpy()
-        row, score = np.repeat(row, size), np.repeat(score, size)
-        keep = _first(row, score, every, k)
-        return pa.table({"query": queries["node"].to_numpy()[row[keep]], "id": every[keep], "score": score[keep]})
+    """Compares the queries of each block with its members. A task gets whole blocks in order, queries first."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, asking, found, size = None, None, [], 0
+        for batch in batches:
+            if not len(batch):
+                continue
+            x, node, ids = matrix(batch.column("vector")), batch.column("node").to_numpy(), batch.column("ids")
+            keys = np.stack([batch.column(c).to_numpy(zero_copy_only=False) for c in (*BLOCKS, "member")])
+            cuts = np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(0)) + 1
+            for a, b in pairwise([0, *cuts.tolist(), len(batch)]):
+                if block != (block := tuple(keys[:-1, a])):
+                    asking = None
+                if not keys[-1, a]:
+                    asking = (x[a:b], node[a:b]) if asking is None else tuple(np.concatenate(p) for p in zip(asking, (x[a:b], node[a:b]), strict=True))
+                elif asking is not None:
+                    row, col, score = best_of(asking[0], x[a:b], node[a:b], k)
+                    lengths = ids.value_lengths().to_numpy()[a + col]
+                    every = ids.take(pa.array(a + col)).flatten().to_numpy()
+                    found.append((np.repeat(asking[1][row], lengths), every, np.repeat(score, lengths)))
+                    size += len(every)
+                if size > RESULTS:
+                    found = [_merged(found, k)]
+                    if (size := len(found[0][0])) > RESULTS // 2:
+                        yield pa.RecordBatch.from_arrays([pa.array(c) for c in found[0]], ["query", "id", "score"])
+                        found, size = [], 0
+        if found:
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in _merged(found, k)], ["query", "id", "score"])
 
     return search
 
@@ -297,14 +330,14 @@ def nearest_vectors(vectors: DataFrame, asked: Column, k: int = 20, id_col: str
     # A vector is in COPIES lists at most, so these hold over k different ones.
     probes = F.arrow_udf(_probes(centres, sizes, beam, ratio, COPIES * (k + 1)), "array<long>")
     queries = stored(nodes.where("asked").select("node", "vector", probes("vector").alias("lists")))
-    queries = queries.select("node", "vector", F.explode("lists").alias("list"))
+    queries = queries.select("node", F.array().cast("array<long>").alias("ids"), "vector", F.explode("lists").alias("list"))
     members = nodes.select("node", "ids", "vector", F.explode("lists").alias("list"))
-    key = ["list", "part", "turn"]
-    asking = _in_blocks(queries, members, "turn", "part")
-    asking = asking.select(*[F.col(c).alias(c) for c in asking.columns])  # columns that differ from those of ``members``
-    pairs = asking.groupBy(*key).cogroup(_in_blocks(members, queries, "part", "turn").groupBy(*key))
-    found = pairs.applyInArrow(_search(k + 1), "query long, id long, score double")
-    # A vector in several lists is found several times.
+    asking, held = _in_blocks(queries, members, "turn", "part"), _in_blocks(members, queries, "part", "turn")
+    both = asking.withColumn("member", F.lit(False)).unionByName(held.withColumn("member", F.lit(True)))
+    # Near lists have near numbers, so a query meets few tasks, each of which merges what it finds.
+    both = both.repartitionByRange(*BLOCKS).sortWithinPartitions(*BLOCKS, "member")
+    found = both.mapInArrow(_search(k + 1), "query long, id long, score double")
+    # A vector in lists of several tasks is found several times.
     found = found.repartition("query").groupBy("query", "id").agg(F.max("score").alias("score"))
     order = Window.partitionBy("query").orderBy(F.desc("score"), "id")
     found = found.withColumn("place", F.row_number().over(order)).where(F.col("place") <= k + 1)
