@@ -348,11 +348,12 @@ class _Stored:
 class StoredCatalog(Catalog):
     """The canonical tables as a refresh stored them; nothing is rebuilt from the dumps.
 
-    ``tables`` may give versions that are already open, such as those a build returns.
+    All tables come from the release that was current when the catalog was made, even if
+    they are replaced meanwhile. ``tables`` may give versions that are already open.
     """
 
     def __init__(self, warehouse: Warehouse, tables: dict[str, DataFrame] | None = None):
-        super().__init__(_StoredRaw(warehouse))
+        super().__init__(_StoredRaw(warehouse.pinned()))
         self.tables = dict(tables or {})
 
     title_type = _Stored()

@@ -43,6 +43,12 @@ def one_title(c: Catalog) -> DataFrame:
     )
 
 
+def one_row_per(df: DataFrame, key: str) -> DataFrame:
+    """One row for each value of ``key``: the greatest by its other columns in order, NULL being least."""
+    others = [c for c in df.columns if c != key]
+    return df.groupBy(key).agg(F.max(F.struct(*others)).alias("_row")).select(key, "_row.*")
+
+
 def distinct_genres(c: Catalog) -> DataFrame:
     """Distinct (title_id, genre_name) pairs."""
     return c.title_genre.select("title_id", "genre_id").distinct().join(

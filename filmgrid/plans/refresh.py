@@ -37,21 +37,21 @@ def create_raw_tables(spark: SparkSession, warehouse: Warehouse | None = None) -
     Returns one row per table: table_name, column_count and row_count (0).
     """
     wh = warehouse or Warehouse(spark)
-    for ds in DATASETS:
-        wh.replace(stamp_lineage(spark.createDataFrame([], dump_schema(ds)), Lineage()), RAW, ds)
-    return _table_sizes(spark, wh, RAW, DATASETS, with_columns=True)
+    tables = {ds: stamp_lineage(spark.createDataFrame([], dump_schema(ds)), Lineage()) for ds in DATASETS}
+    return table_sizes(write_together(wh, RAW, tables), with_columns=True)
 
 
 def load_dump(spark: SparkSession, landing_root: str, dataset: str, lineage: Lineage | None = None,
               warehouse: Warehouse | None = None) -> DataFrame:
     """Reads one day's dump of a dataset, stamps the run's lineage and replaces the raw table.
 
+    A gzipped dump is read by one task; its rows are dealt out before they are written.
     Returns the raw table as stored.
     """
     lineage = lineage or Lineage()
     wh = warehouse or Warehouse(spark)
     rows = scan_landing_snapshot(spark, landing_root, dataset, lineage.snapshot_date)
-    return wh.replace(stamp_lineage(rows, lineage), RAW, dataset)
+    return wh.replace(stamp_lineage(rows.hint("rebalance"), lineage), RAW, dataset)
 
 
 def load_lookups(spark: SparkSession, lookup_root: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -60,15 +60,22 @@ def load_lookups(spark: SparkSession, lookup_root: str, warehouse: Warehouse | N
     Returns one row per lookup: lookup_name and the row_count written.
     """
     wh = warehouse or Warehouse(spark)
-    for name in LOOKUPS:
-        wh.replace(read_lookup(spark, f"{lookup_root.rstrip('/')}/{name}.csv", name), LOOKUP, name)
-    return _table_sizes(spark, wh, LOOKUP, LOOKUPS).withColumnRenamed("table_name", "lookup_name")
+    tables = {name: read_lookup(spark, f"{lookup_root.rstrip('/')}/{name}.csv", name) for name in LOOKUPS}
+    return table_sizes(write_together(wh, LOOKUP, tables)).withColumnRenamed("table_name", "lookup_name")
+
+
+def write_together(warehouse: Warehouse, layer: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Writes tables as concurrent Spark jobs and makes them current all at once. Returns them as stored."""
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        versions = dict(zip(tables, pool.map(lambda n: warehouse.write(tables[n], layer, n), tables)))
+    release = warehouse.commit({(layer, n): version for n, version in versions.items()})
+    return {n: release.read(layer, n) for n in tables}
 
 
-def _table_sizes(spark, wh: Warehouse, layer: str, names, with_columns: bool = False) -> DataFrame:
+def table_sizes(tables: dict[str, DataFrame], with_columns: bool = False) -> DataFrame:
+    """One row per table: table_name, its row_count and, if asked for, its column_count."""
     parts = []
-    for n in names:
-        t = wh.read(layer, n)
+    for n, t in tables.items():
         cols = [F.lit(n).alias("table_name")]
         if with_columns:
             cols.append(F.lit(len(t.columns)).alias("column_count"))
@@ -79,33 +86,19 @@ def _table_sizes(spark, wh: Warehouse, layer: str, names, with_columns: bool = F
     return out
 
 
-# The build runs in two waves: lookups and tables that need nothing else, then
-# the tables that refer to them.  Tables of one wave are written concurrently.
-BUILD_WAVES = [BUILD_ORDER[:6], BUILD_ORDER[6:]]
-
-
 def write_canonical(spark: SparkSession, raw: RawTables, lineage: Lineage, warehouse: Warehouse,
                     names=None) -> dict[str, DataFrame]:
-    """Builds the canonical tables in dependency order and replaces each one.
+    """Builds the canonical tables and replaces them all at once.
 
     Each table's columns and types are checked against its declared schema
-    before anything is written; a mismatch raises and the table is not
-    written.  Tables of one dependency wave are submitted as concurrent
-    Spark jobs, which share the cluster instead of queueing one by one.
-    Returns the stored tables.
+    before anything is written; a mismatch raises and nothing is written.
+    Tables are written as concurrent Spark jobs, which share the cluster instead
+    of queueing one by one. Returns the stored tables.
     """
     c = cb.Catalog(raw, lineage)
     wanted = list(names or BUILD_ORDER)
     checked = {n: enforce_contract(c.table(n), CANONICAL_SCHEMAS[n], LINEAGE_COLUMNS) for n in wanted}
-    out = {}
-    for wave in BUILD_WAVES:
-        todo = [n for n in wave if n in checked]
-        if not todo:
-            continue
-        with ThreadPoolExecutor(max_workers=len(todo)) as pool:
-            stored = pool.map(lambda n: warehouse.replace(checked[n], CANONICAL, n), todo)
-            out.update(zip(todo, stored))
-    return out
+    return write_together(warehouse, CANONICAL, checked)
 
 
 def build_canonical_tables(spark: SparkSession, root, lineage: Lineage | None = None,
@@ -113,8 +106,7 @@ def build_canonical_tables(spark: SparkSession, root, lineage: Lineage | None =
     """Rebuilds all eleven canonical tables from the raw tables and reports their row counts."""
     wh = warehouse or Warehouse(spark)
     raw = root if isinstance(root, RawTables) else RawTables(spark, root)
-    write_canonical(spark, raw, lineage or Lineage(), wh)
-    return _table_sizes(spark, wh, CANONICAL, BUILD_ORDER)
+    return table_sizes(write_canonical(spark, raw, lineage or Lineage(), wh))
 
 
 def build_one(spark: SparkSession, root, name: str, lineage: Lineage | None = None,
@@ -187,8 +179,9 @@ def _refresh(spark: SparkSession, landing_root: str, lookup_root: str, lineage:
         loads = pool.map(lambda ds: load_dump(spark, landing_root, ds, lineage, wh), DATASETS)
         raw_tables = dict(zip(DATASETS, loads))
     load_lookups(spark, lookup_root, wh)
+    lookups = wh.pinned()
     for name in LOOKUPS:
-        raw_tables[name] = wh.read(LOOKUP, name)
+        raw_tables[name] = lookups.read(LOOKUP, name)
     raw = RawTables(spark, None, raw_tables)
     tables = dict(write_canonical(spark, raw, lineage, wh))
     for name in LOOKUPS:
@@ -196,7 +189,7 @@ def _refresh(spark: SparkSession, landing_root: str, lookup_root: str, lineage:
     report = wh.replace(run_checks(cb.Catalog(raw, lineage), tables), STATE, "quality_report")
     passed = report.groupBy("table_name").agg(
         F.bool_and((F.col("severity") != "error") | (F.col("failures") == 0)).alias("passed"))
-    sizes = _table_sizes(spark, wh, CANONICAL, BUILD_ORDER).unionByName(_table_sizes(spark, wh, LOOKUP, LOOKUPS))
+    sizes = table_sizes(tables)
     out = sizes.join(passed, "table_name", "left").select(
         "table_name", "row_count", F.coalesce("passed", F.lit(True)).alias("passed"))
     out = wh.replace(out, STATE, "last_refresh")

@@ -116,25 +116,25 @@ def write_tsv(df: DataFrame, path: str) -> None:
     )
 
 
-def landing_day_path(root: str, dataset: str, snapshot_date) -> str:
-    """Folder of one dataset's dump for one UTC day, zero-padded.
+def landing_dump_path(root: str, dataset: str, snapshot_date) -> str:
+    """One dataset's dump for one UTC day, in a folder named by the zero-padded day.
 
     The day comes from ``snapshot_date``, never from the clock.
     """
     if isinstance(snapshot_date, str):
         snapshot_date = _dt.date.fromisoformat(snapshot_date)
     d = snapshot_date
-    return f"{root.rstrip('/')}/{dataset}/year={d.year:04d}/month={d.month:02d}/day={d.day:02d}"
+    return f"{root.rstrip('/')}/{dataset}/year={d.year:04d}/month={d.month:02d}/day={d.day:02d}/{dump_file_name(dataset)}"
 
 
 def scan_landing_snapshot(spark: SparkSession, root: str, dataset: str, snapshot_date) -> DataFrame:
     """Rows of one dataset's dump for one day from the landing layout.
 
-    Only that day's folder is listed, so other days and datasets are never
-    read; a missing day raises instead of giving an empty result.
+    Only the dump of that name is read, whatever else its folder holds; if it
+    is missing, this raises instead of giving an empty result.
     """
-    folder = landing_day_path(root, dataset, snapshot_date)
+    path = landing_dump_path(root, dataset, snapshot_date)
     try:
-        return read_tsv(spark, folder, dataset)
+        return read_tsv(spark, path, dataset)
     except AnalysisException as err:
-        raise FileNotFoundError(f"no dump of {dataset} for {snapshot_date}: {folder}") from err
+        raise FileNotFoundError(f"no dump of {dataset} for {snapshot_date}: {path}") from err

@@ -1,5 +1,6 @@
 import json
 import tempfile
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from filmgrid.plans import catalog_queries as cq
 from filmgrid.plans import refresh, reports
 from filmgrid.plans.canonical import Catalog
 from filmgrid.plans.sqlgen import run_statements, write_json_array
-from filmgrid.sources.dumps import Lineage
+from filmgrid.sources.dumps import Lineage, landing_dump_path, scan_landing_snapshot, write_tsv
 from filmgrid.sources.warehouse import RawTables, Warehouse
 
 
@@ -58,3 +59,30 @@ def test_json_array_is_one_valid_document(spark, warehouse, n):
     write_json_array(spark.range(n).withColumn("t", F.lit('"a"\n,')), warehouse.root + "/json")
     text = "\n".join(r.value for r in spark.read.text(warehouse.root + "/json", wholetext=True).collect())
     assert sorted(x["id"] for x in json.loads(text)) == list(range(n))
+
+
+def test_tables_are_switched_together_and_commits_at_one_time_are_all_kept(spark, warehouse):
+    def version(name, n):
+        return {("x", name): warehouse.write(spark.range(n), "x", name)}
+
+    warehouse.commit(version("a", 1) | version("b", 1))
+    before, new = warehouse.pinned(), version("a", 2) | version("b", 2)
+    assert [warehouse.read("x", t).count() for t in "ab"] == [1, 1]
+    after = warehouse.commit(new)
+    assert [w.read("x", t).count() for w in (before, after, warehouse) for t in "ab"] == [1, 1, 2, 2, 2, 2]
+    versions = [version(f"t{i}", i) for i in range(12)]
+    with ThreadPoolExecutor(12) as pool:
+        list(pool.map(warehouse.commit, versions))
+    assert warehouse.names("x") == sorted(["a", "b", *(f"t{i}" for i in range(12))])
+
+
+def test_only_the_named_dump_of_a_day_is_read(spark, tmp_path):
+    row = spark.createDataFrame([("tt1", "nm1", "\\N")], "tconst string, directors string, writers string")
+    path = landing_dump_path(str(tmp_path), "title_crew", "2026-03-02")
+    with pytest.raises(FileNotFoundError):
+        scan_landing_snapshot(spark, str(tmp_path), "title_crew", "2026-03-02")
+    write_tsv(row, path.replace("title.crew", "other"))
+    with pytest.raises(FileNotFoundError):
+        scan_landing_snapshot(spark, str(tmp_path), "title_crew", "2026-03-02")
+    write_tsv(row, path)
+    assert [tuple(r) for r in scan_landing_snapshot(spark, str(tmp_path), "title_crew", "2026-03-02").collect()] == [("tt1", "nm1", "\\N")]
