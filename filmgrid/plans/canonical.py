@@ -341,7 +341,7 @@ class _Stored:
 
     def __get__(self, catalog: "StoredCatalog", owner: type) -> DataFrame:
         if self.name not in catalog.tables:
-            catalog.tables[self.name] = catalog.raw.warehouse.read("canonical", self.name)
+            catalog.tables[self.name] = catalog.warehouse.read("canonical", self.name)
         return catalog.tables[self.name].drop(*LINEAGE_COLUMNS)
 
 
@@ -349,12 +349,13 @@ class StoredCatalog(Catalog):
     """The canonical tables as a refresh stored them; nothing is rebuilt from the dumps.
 
     All tables come from the release that was current when the catalog was made, even if
-    they are replaced meanwhile. ``tables`` may give versions that are already open.
+    they are replaced meanwhile.
     """
 
-    def __init__(self, warehouse: Warehouse, tables: dict[str, DataFrame] | None = None):
-        super().__init__(_StoredRaw(warehouse.pinned()))
-        self.tables = dict(tables or {})
+    def __init__(self, warehouse: Warehouse):
+        self.warehouse = warehouse.pinned()
+        super().__init__(_StoredRaw(self.warehouse))
+        self.tables: dict[str, DataFrame] = {}
 
     title_type = _Stored()
     genre = _Stored()

@@ -8,6 +8,7 @@ tables as written, so what is checked is what is stored.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,11 +65,23 @@ def load_lookups(spark: SparkSession, lookup_root: str, warehouse: Warehouse | N
     return table_sizes(write_together(wh, LOOKUP, tables)).withColumnRenamed("table_name", "lookup_name")
 
 
-def write_together(warehouse: Warehouse, layer: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Writes tables as concurrent Spark jobs and makes them current all at once. Returns them as stored."""
+def write_release(warehouse: Warehouse, tables: dict[tuple[str, str], DataFrame],
+                  check: Callable[[dict[str, DataFrame]], None] | None = None) -> Warehouse:
+    """Writes tables, by (layer, name), as concurrent Spark jobs and makes them current all at once.
+
+    ``check`` sees the written tables, by name, before any reader does; if it raises, nothing
+    changes. Returns a view of the release.
+    """
     with ThreadPoolExecutor(max_workers=len(tables)) as pool:
-        versions = dict(zip(tables, pool.map(lambda n: warehouse.write(tables[n], layer, n), tables)))
-    release = warehouse.commit({(layer, n): version for n, version in versions.items()})
+        versions = dict(zip(tables, pool.map(lambda t: warehouse.write(tables[t], *t), tables)))
+    if check:
+        check({name: warehouse.spark.read.parquet(version) for (_, name), version in versions.items()})
+    return warehouse.commit(versions)
+
+
+def write_together(warehouse: Warehouse, layer: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Replaces tables of one layer all at once and returns them as stored."""
+    release = write_release(warehouse, {(layer, n): df for n, df in tables.items()})
     return {n: release.read(layer, n) for n in tables}
 
 
@@ -86,19 +99,32 @@ def table_sizes(tables: dict[str, DataFrame], with_columns: bool = False) -> Dat
     return out
 
 
+def checked_tables(raw: RawTables, lineage: Lineage, names=None) -> dict[str, DataFrame]:
+    """The canonical tables, not computed yet; raises if one's columns or types differ from its declared schema."""
+    c = cb.Catalog(raw, lineage)
+    return {n: enforce_contract(c.table(n), CANONICAL_SCHEMAS[n], LINEAGE_COLUMNS) for n in names or BUILD_ORDER}
+
+
 def write_canonical(spark: SparkSession, raw: RawTables, lineage: Lineage, warehouse: Warehouse,
                     names=None) -> dict[str, DataFrame]:
-    """Builds the canonical tables and replaces them all at once.
+    """Builds the canonical tables and replaces them all at once. Returns the stored tables."""
+    return write_together(warehouse, CANONICAL, checked_tables(raw, lineage, names))
+
 
-    Each table's columns and types are checked against its declared schema
-    before anything is written; a mismatch raises and nothing is written.
-    Tables are written as concurrent Spark jobs, which share the cluster instead
-    of queueing one by one. Returns the stored tables.
+def stored_catalog(spark: SparkSession, source, warehouse: Warehouse | None = None) -> cb.StoredCatalog:
+    """The canonical tables and lookups of one release.
+
+    ``source`` is a warehouse that has them or a catalog opened from one; from a folder of
+    raw tables they are built and stored in ``warehouse`` first.
     """
-    c = cb.Catalog(raw, lineage)
-    wanted = list(names or BUILD_ORDER)
-    checked = {n: enforce_contract(c.table(n), CANONICAL_SCHEMAS[n], LINEAGE_COLUMNS) for n in wanted}
-    return write_together(warehouse, CANONICAL, checked)
+    if isinstance(source, cb.StoredCatalog):
+        return source
+    if isinstance(source, Warehouse):
+        return cb.StoredCatalog(source)
+    wh = warehouse or Warehouse(spark)
+    raw = source.raw if isinstance(source, cb.Catalog) else source if isinstance(source, RawTables) else RawTables(spark, source)
+    tables = {(CANONICAL, n): df for n, df in checked_tables(raw, Lineage()).items()}
+    return cb.StoredCatalog(write_release(wh, tables | {(LOOKUP, n): raw[n] for n in LOOKUPS}))
 
 
 def build_canonical_tables(spark: SparkSession, root, lineage: Lineage | None = None,

@@ -92,6 +92,7 @@ class Warehouse:
         if root is None:
             root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/filmgrid"
         self.root = root.rstrip("/")
+        self.release = release
         self._pin = None if release is None else (release, self._tables_of(release))
 
     def path(self, layer: str, name: str) -> str:
