@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from filmgrid.functions import round_half_up, rounded_mean, year_of
-from filmgrid.operators import missing_members, rank_by_counts, top_n_per_group
+from filmgrid.operators import missing_members, top_n_per_group
 from filmgrid.plans.canonical import as_catalog
-from filmgrid.plans.catalog_queries import DEFAULT_AS_OF, rating_col, role_in, title_genres, type_is
+from filmgrid.plans.catalog_queries import CANONICAL_CTES_DUCKDB, DEFAULT_AS_OF, rating_col, role_in, title_genres, type_is
 
 
 def multi_genre_titles(spark: SparkSession, root, after: int = 2010, above: float = 7.0,
@@ -131,10 +131,13 @@ def genre_leaders(spark: SparkSession, root, min_votes: int = 100, n: int = 3) -
     t = c.title.where(F.col("number_of_votes") >= min_votes).select(
         "title_id", "primary_title", rating_col().alias("rating"))
     rows = title_genres(c, t)
-    ranked = rank_by_counts(rows, ["genre_name"], "rating")
-    best = top_n_per_group(ranked, ["genre_name"], [F.col("rating").desc(), F.col("title_id").asc()], n, "genre_rank")
-    return best.select("genre_name", "title_id", "primary_title", F.col("rating").alias("average_rating"),
-                       F.col("genre_rank").cast("int"), F.col("percent_rank").alias("percentile_rank"))
+    best = top_n_per_group(rows, ["genre_name"], [F.col("rating").desc(), F.col("title_id").asc()], n, "genre_rank")
+    # All rows above one of the best are among the best themselves, so these alone give its rank.
+    rank = F.rank().over(Window.partitionBy("genre_name").orderBy(F.col("rating").desc()))
+    sizes = rows.groupBy("genre_name").agg(F.count(F.lit(1)).alias("size"))
+    return best.withColumn("rank", rank).join(sizes, "genre_name").select(
+        "genre_name", "title_id", "primary_title", F.col("rating").alias("average_rating"), F.col("genre_rank").cast("int"),
+        F.when(F.col("size") > 1, (F.col("rank") - 1) / (F.col("size") - 1)).otherwise(F.lit(0.0)).alias("percentile_rank"))
 
 
 def type_year_trends(spark: SparkSession, root) -> DataFrame:
@@ -174,3 +177,17 @@ def career_progression(spark: SparkSession, root, as_of: str = DEFAULT_AS_OF) ->
         (F.col("last_appearance_year") - F.col("first_appearance_year") + 1).cast("int").alias("total_years_active"),
         "titles_per_year_change",
         F.when(F.col("last_appearance_year") >= year_of(as_of) - 2, 1).otherwise(0).alias("is_active"))
+
+
+# --- reference SQL: what some reports return, as DuckDB statements over the raw tables ---
+
+GENRE_LEADERS_SQL = "WITH " + CANONICAL_CTES_DUCKDB + r"""
+SELECT genre_name, title_id, primary_title, CAST(average_rating AS DOUBLE) AS average_rating, genre_rank, percentile_rank FROM (
+  SELECT *, row_number() OVER (w ROWS UNBOUNDED PRECEDING) AS genre_rank,
+         percent_rank() OVER (PARTITION BY genre_name ORDER BY average_rating DESC NULLS LAST) AS percentile_rank
+  FROM title JOIN title_genre USING (title_id) WHERE number_of_votes >= 100
+  WINDOW w AS (PARTITION BY genre_name ORDER BY average_rating DESC NULLS LAST, title_id))
+WHERE genre_rank <= 3
+"""
+
+REFERENCE_SQL = {"genre_leaders": GENRE_LEADERS_SQL}

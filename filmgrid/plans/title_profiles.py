@@ -8,14 +8,14 @@ and joined back; the aggregated side is small (types, years or genres).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from filmgrid.functions import year_of
 from filmgrid.operators import rank_by_counts, top_n_per_group
 from filmgrid.plans.canonical import as_catalog
-from filmgrid.plans.catalog_queries import DEFAULT_AS_OF
+from filmgrid.plans.catalog_queries import CANONICAL_CTES_DUCKDB, DEFAULT_AS_OF
 from filmgrid.plans.common import distinct_genres, genre_lists, mean_std, one_title, z_score
 
 
@@ -148,33 +148,40 @@ def catalog_grouping_sets(spark: SparkSession, root) -> DataFrame:
     return a.unionByName(b)
 
 
+def hundredths(rating: str) -> Column:
+    """A rating, which has two decimals at most, as a whole number of hundredths."""
+    return F.round(F.col(rating) * 100).cast("long")
+
+
 def peer_outperformers(spark: SparkSession, root, share: float = 0.8) -> DataFrame:
     """Rated titles above the mean of other same-year titles sharing a genre, and highly voted in their genre.
 
     Titles sharing at least one genre with a title form a union over its
     genres; its size and rating sum come by inclusion and exclusion over the
     subsets of the title's (few) genres, from sums per (year, genre subset).
-    No pair of titles is ever formed.
+    No pair of titles is ever formed. Sums are whole hundredths, so a title that
+    equals the mean of its peers isn't above it.
     """
     c = as_catalog(spark, root)
     r = _rated(c).select("title_id", "primary_title", "release_year", "rating", "votes")
     gl = genre_lists(c)
-    base = r.where(F.col("release_year").isNotNull()).join(gl, "title_id")
-    subsets = base.select("title_id", "release_year", "rating", F.explode(F.expr(
+    base = r.where(F.col("release_year").isNotNull()).join(gl, "title_id").withColumn("points", hundredths("rating"))
+    subsets = base.select("title_id", "release_year", "points", F.explode(F.expr(
         "transform(sequence(1, cast(pow(2, size(genres)) as int) - 1), "
         "m -> filter(genres, (x, i) -> ((m >> i) & 1) = 1))")).alias("sub"))
-    sums = subsets.groupBy("release_year", "sub").agg(F.count("rating").alias("n"), F.sum("rating").alias("s"))
+    sums = subsets.groupBy("release_year", "sub").agg(F.count("points").alias("n"), F.sum("points").alias("s"))
     sign = F.when(F.size("sub") % 2 == 1, 1).otherwise(-1)
     union = subsets.join(sums, ["release_year", "sub"]).groupBy("title_id").agg(
         F.sum(sign * F.col("n")).alias("n"), F.sum(sign * F.col("s")).alias("s"))
     # the title itself lies in the union once
-    peers = union.join(base.select("title_id", "rating"), "title_id").select(
-        "title_id", F.when(F.col("n") > 1, (F.col("s") - F.col("rating")) / (F.col("n") - 1)).alias("year_avg_rating"))
+    others, points = F.col("n") - 1, F.col("s") - F.col("points")
+    peers = union.join(base.select("title_id", "points"), "title_id").where((others > 0) & (F.col("points") * others > points)).select(
+        "title_id", (points / (others * 100)).alias("year_avg_rating"))
     pct = rank_by_counts(r.join(gl.select("title_id", "primary_genre"), "title_id"), ["primary_genre"], "votes",
                          descending=False, prefix="v_")
     out = base.select("title_id", "primary_title", "release_year", "rating").join(peers, "title_id").join(
         pct.select("title_id", F.col("v_percent_rank").alias("percentile_in_genre")), "title_id")
-    return out.where((F.col("rating") > F.col("year_avg_rating")) & (F.col("percentile_in_genre") > share)).select(
+    return out.where(F.col("percentile_in_genre") > share).select(
         "title_id", "primary_title", "release_year", F.col("rating").alias("average_rating"), "year_avg_rating",
         "percentile_in_genre")
 
@@ -209,11 +216,13 @@ def golden_ages(spark: SparkSession, root) -> DataFrame:
     """Five-year periods per type, golden when every rated year in them beats the type's mean."""
     c = as_catalog(spark, root)
     t = one_title(c).where(F.col("release_year").isNotNull()).withColumn("time_period", _period())
-    type_mean = t.where(F.col("rated")).groupBy("title_type_name").agg(F.avg("rating").alias("tm"))
-    years = t.where(F.col("rated")).groupBy("title_type_name", "time_period", "release_year").agg(
-        F.avg("rating").alias("ym"))
+    # Means are compared as products of whole numbers: equal ones must not differ by rounding.
+    points = t.where(F.col("rated")).withColumn("points", hundredths("rating").cast("decimal(19,0)"))
+    type_mean = points.groupBy("title_type_name").agg(F.sum("points").alias("ts"), F.count("points").cast("decimal(19,0)").alias("tn"))
+    years = points.groupBy("title_type_name", "time_period", "release_year").agg(
+        F.sum("points").alias("ys"), F.count("points").cast("decimal(19,0)").alias("yn"))
     gold = years.join(type_mean, "title_type_name").groupBy("title_type_name", "time_period").agg(
-        F.bool_and(F.col("ym") > F.col("tm")).alias("is_golden_age"))
+        F.bool_and(F.col("ys").cast("decimal(19,0)") * F.col("tn") > F.col("ts").cast("decimal(19,0)") * F.col("yn")).alias("is_golden_age"))
     g = t.groupBy("time_period", "title_type_name").agg(
         F.count(F.lit(1)).alias("release_count"), F.avg(F.when(F.col("rated"), F.col("rating"))).alias("avg_rating"),
         F.avg("duration_minutes").alias("avg_duration"))
@@ -386,3 +395,30 @@ def rating_correlations(spark: SparkSession, root) -> DataFrame:
         F.stddev_samp("rating").alias("std_dev_rating"),
         _corr("rating", "dur").alias("correlation_with_duration"),
         _corr("rating", "v").alias("correlation_with_votes"))
+
+
+# --- reference SQL: what some reports return, as DuckDB statements over the raw tables ---
+
+_RATED_TITLES = "WITH " + CANONICAL_CTES_DUCKDB + r""",
+one AS (SELECT * FROM title QUALIFY row_number() OVER (PARTITION BY title_id ORDER BY number_of_votes DESC NULLS LAST, average_rating DESC NULLS LAST) = 1),
+points AS (SELECT *, CAST(average_rating * 100 AS BIGINT) AS points FROM one WHERE number_of_votes > 0),
+genres AS (SELECT DISTINCT title_id, genre_name FROM title_genre)
+"""
+
+PEER_OUTPERFORMERS_SQL = _RATED_TITLES + r""",
+pairs AS (SELECT DISTINCT a.title_id, b.title_id AS other FROM points a JOIN genres g USING (title_id)
+          JOIN genres h USING (genre_name) JOIN points b ON b.title_id = h.title_id
+          WHERE a.release_year = b.release_year AND a.title_id <> b.title_id),
+peers AS (SELECT p.title_id, SUM(b.points) AS s, COUNT(b.points) AS n FROM pairs p JOIN points b ON b.title_id = p.other GROUP BY ALL),
+ranked AS (SELECT title_id, percent_rank() OVER (PARTITION BY genre ORDER BY number_of_votes) AS share
+           FROM points JOIN (SELECT title_id, MIN(genre_name) AS genre FROM genres GROUP BY ALL) USING (title_id))
+SELECT title_id, primary_title, release_year, points / 100.0 AS average_rating, s / (n * 100.0) AS year_avg_rating, share AS percentile_in_genre
+FROM points JOIN peers USING (title_id) JOIN ranked USING (title_id) WHERE points * n > s AND share > 0.8
+"""
+
+GOLDEN_AGES_SQL = _RATED_TITLES + r""",
+types AS (SELECT title_type_name, SUM(points) AS ts, COUNT(points) AS tn FROM points WHERE release_year IS NOT NULL GROUP BY ALL),
+years AS (SELECT title_type_name, release_year // 5 AS period, SUM(points) * tn > ts * COUNT(points) AS above
+          FROM points JOIN types USING (title_type_name) WHERE release_year IS NOT NULL GROUP BY title_type_name, release_year, ts, tn)
+SELECT title_type_name, period * 5 AS first_year, bool_and(above) AS is_golden_age FROM years GROUP BY ALL
+"""

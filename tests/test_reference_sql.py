@@ -5,6 +5,8 @@ import duckdb
 import pytest
 
 from filmgrid.plans import catalog_queries as cq
+from filmgrid.plans import reports
+from filmgrid.plans import title_profiles as tp
 
 from conftest import data_dir
 
@@ -53,3 +55,20 @@ def test_builder_matches_reference_sql(spark, table, sf):
     got = _rows(Catalog.open(spark, root).table(table).collect())
     want = _rows(_duck(root).execute(REFERENCE_SQL[table]).fetchall())
     assert got == want
+
+
+def _close(got, want):
+    got, want = _rows(got), _rows(want)
+    assert len(got) == len(want)
+    for g, w in zip(got, want):
+        assert all(math.isclose(a, b, abs_tol=1e-6) if isinstance(a, float) and b is not None else a == b for a, b in zip(g, w)), (g, w)
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_reports_match_reference_sql(spark, sf):
+    root = data_dir(sf)
+    _close(reports.genre_leaders(spark, root).collect(), _duck(root).execute(reports.GENRE_LEADERS_SQL).fetchall())
+    _close(tp.peer_outperformers(spark, root).collect(), _duck(root).execute(tp.PEER_OUTPERFORMERS_SQL).fetchall())
+    ages = {(r.title_type_name, int(r.time_period.split("-")[0])): r.is_golden_age for r in tp.golden_ages(spark, root).collect()}
+    golden = {(t, y): g for t, y, g in _duck(root).execute(tp.GOLDEN_AGES_SQL).fetchall()}
+    assert golden and {k for k, g in ages.items() if g} == {k for k, g in golden.items() if g}
