@@ -1,19 +1,24 @@
 """Mixing sources to target weights by proportionate-fair scheduling.
 
 Each source's documents are cut, in their stored order, into blocks of equal text
-volume. In a frame of slots, block i of a source with n of the D slots may not run
-before slot i*D/n and must have run by (i+1)*D/n. Giving each slot to the released
-block with the earliest deadline meets all deadlines, so at every slot each source
-is less than one block away from its target. Frames repeat until a source runs
-short; a last frame takes what it has left, and the others share the slots from
-there on. Only frames are scheduled on the driver, their number grows with the
-number of sources; documents find their slot by arithmetic.
+volume. If sources could be read side by side, each at a speed in proportion to its
+weight, every block would begin and end at a certain time; when a source has been read,
+the others share its speed. Blocks are read one after another instead, each in a slot of
+its own: no earlier than the slot in which it would begin, and no later than the one in
+which it would end. Giving each slot to the block with the earliest deadline, among those
+that may run, meets all deadlines. So at every slot each source is less than one block away
+from its target. Times are exact fractions, whatever the weights are.
+
+Only blocks are scheduled on the driver, and there are a bounded number of them, as they
+grow with the text; documents find their slot by their block.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Mapping
+from bisect import bisect_right
+from collections.abc import Iterator, Mapping
+from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,46 +26,52 @@ from pyspark.sql.window import Window
 
 from filmgrid.llm.sharing import join_sized, numbered, stored
 
-#: Characters in a block, and slots in a full frame: weights are kept to a thousandth.
-BLOCK_CHARS, FRAME = 100_000, 1000
-
-
-def frame_slots(shares: list[int]) -> list[list[int]]:
-    """For each source, the slots of its blocks in a frame that has ``sum(shares)`` slots."""
-    size = sum(shares)
-    taken: list[list[int]] = [[] for _ in shares]
-    waiting = [(0, s) for s, n in enumerate(shares) if n]  # release, source
+#: Characters in a block at least, and blocks in all at most, besides one for each source.
+BLOCK_CHARS, MOST_BLOCKS = 100_000, 200_000
+
+
+def windows(blocks: Mapping[str, int], weights: Mapping[str, float]) -> dict[str, Iterator[tuple[int, int]]]:
+    """For each source the first slot that each of its blocks may have, and the slot by which it must have run."""
+    weight = {s: Fraction(weights[s]) for s in blocks}
+    order = sorted(blocks, key=lambda s: blocks[s] / weight[s])
+    ends = [blocks[s] / weight[s] for s in order]  # when each source has been read, by its own clock
+    speed, read = [sum(weight.values(), Fraction(0))], [0]
+    for s in order:
+        speed.append(speed[-1] - weight[s])
+        read.append(read[-1] + blocks[s])
+
+    def time(s: str, i: int) -> Fraction:
+        """When ``i`` blocks of a source have been read: what has been read of all sources by then."""
+        clock = i / weight[s]
+        done = bisect_right(ends, clock)
+        return read[done] + speed[done] * clock
+
+    def of(s: str) -> Iterator[tuple[int, int]]:
+        begin = time(s, 0)
+        for i in range(blocks[s]):
+            end = time(s, i + 1)
+            yield begin.__floor__(), end.__ceil__()
+            begin = end
+
+    return {s: of(s) for s in blocks}
+
+
+def schedule(blocks: Mapping[str, int], weights: Mapping[str, float]) -> dict[str, list[int]]:
+    """The slot of every block of each source, in order."""
+    slots: dict[str, list[int]] = {s: [] for s in blocks}
+    coming = windows(blocks, weights)
+    waiting = [(*next(coming[s]), s) for s, n in blocks.items() if n]  # first slot, deadline, source
     heapq.heapify(waiting)
-    ready: list[tuple[int, int]] = []  # deadline, source
-    for slot in range(size):
+    ready: list[tuple[int, str]] = []
+    for slot in range(sum(blocks.values())):
         while waiting and waiting[0][0] <= slot:
-            _, s = heapq.heappop(waiting)
-            heapq.heappush(ready, (-(-(len(taken[s]) + 1) * size // shares[s]), s))
+            _, deadline, s = heapq.heappop(waiting)
+            heapq.heappush(ready, (deadline, s))
         _, s = heapq.heappop(ready)
-        taken[s].append(slot)
-        if len(taken[s]) < shares[s]:
-            heapq.heappush(waiting, (len(taken[s]) * size // shares[s], s))
-    return taken
-
-
-def plan(blocks: Mapping[str, int], weights: Mapping[str, float], frame: int = FRAME) -> list[tuple]:
-    """Runs of equal frames as rows (source, first block, end block, first slot, slots a frame, slots of the source in it)."""
-    left, done = {s: n for s, n in blocks.items() if n}, dict.fromkeys(blocks, 0)
-    rows, start = [], 0
-    while left:
-        names = sorted(left)
-        total = sum(weights[s] for s in names)
-        shares = [max(1, round(frame * weights[s] / total)) for s in names]
-        times = min(left[s] // n for s, n in zip(names, shares, strict=True))
-        if not times:  # the last frame with those that run short in it
-            shares, times = [min(left[s], n) for s, n in zip(names, shares, strict=True)], 1
-        for s, n, slots in zip(names, shares, frame_slots(shares), strict=True):
-            rows.append((s, done[s], done[s] + n * times, start, sum(shares), slots))
-            done[s] += n * times
-            left[s] -= n * times
-        start += sum(shares) * times
-        left = {s: n for s, n in left.items() if n}
-    return rows
+        slots[s].append(slot)
+        if following := next(coming[s], None):
+            heapq.heappush(waiting, (*following, s))
+    return slots
 
 
 def mixing_slots(docs: DataFrame, weights: Mapping[str, float] | None = None, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", block_chars: int = BLOCK_CHARS, row_col: str | None = None) -> DataFrame:
@@ -70,7 +81,8 @@ def mixing_slots(docs: DataFrame, weights: Mapping[str, float] | None = None, id
     number in ``row_col`` or else its place in ``docs``. ``weights`` are the shares of the text wanted from each
     source, in any unit; a source that isn't named weighs 1, so without weights all
     are equal. No document is dropped or repeated. A null source is the source ''.
-    A null or empty text has the volume of one character. A document longer than a
+    A null or empty text has the volume of one character. Blocks hold ``block_chars``, or
+    more where there would be over ``MOST_BLOCKS`` of them. A document longer than a
     block takes the slots of all blocks that it fills; it stands in the first.
     Other columns are ignored. Numbers in ``row_col`` must be stored with ``docs``, as
     ``numbered`` does.
@@ -88,20 +100,19 @@ def mixing_slots(docs: DataFrame, weights: Mapping[str, float] | None = None, id
     before = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = stored(sums.select("source", "part", F.coalesce(F.sum("volume").over(before), F.lit(0)).alias("start"), "volume"))
     totals = starts.groupBy("source").agg(F.sum("volume").alias("volume")).collect()  # one row for each source
-    blocks = {r["source"]: -(-r["volume"] // block_chars) for r in totals}
+    size = max(block_chars, -(-sum(r["volume"] for r in totals) // MOST_BLOCKS))
+    blocks = {r["source"]: -(-r["volume"] // size) for r in totals}
     wanted = {s: float((weights or {}).get(s, 1.0)) for s in blocks}
     if min(wanted.values(), default=1.0) <= 0:
         raise ValueError("weights must be above zero")
-    frames = spark.createDataFrame(plan(blocks, wanted), "source string, first long, end long, start_slot long, frame long, slots array<int>")
+    slots = spark.createDataFrame(list(schedule(blocks, wanted).items()), "source string, slots array<long>")
 
     earlier = Window.partitionBy("source", "part").orderBy("row").rowsBetween(Window.unboundedPreceding, -1)
     placed = rows.withColumn("ahead", F.coalesce(F.sum("volume").over(earlier), F.lit(0)))
     placed = join_sized(placed, starts.drop("volume"), ["source", "part"], "inner")
-    placed = placed.withColumn("block", F.expr(f"(start + ahead) div {block_chars}"))
-    placed = placed.withColumnRenamed("source", "from")
-    met = placed.join(F.broadcast(frames), F.expr("`from` = source and block >= first and block < end"))
-    slot = F.expr("start_slot + (block - first) div size(slots) * frame + slots[cast((block - first) % size(slots) as int)]")
-    return met.select(F.col("id").alias(id_col), F.col("source").alias(source_col), "block", slot.alias("slot"), "row")
+    placed = placed.withColumn("block", F.expr(f"(start + ahead) div {size}")).join(F.broadcast(slots), "source")
+    slot = F.expr("slots[cast(block as int)]")
+    return placed.select(F.col("id").alias(id_col), F.col("source").alias(source_col), "block", slot.alias("slot"), "row")
 
 
 def mixed(docs: DataFrame, weights: Mapping[str, float] | None = None, source_col: str = "source", text_col: str = "text") -> DataFrame:

@@ -140,7 +140,7 @@ def _groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
 
 
 def _joining(least: float):
-    """From rows (part, row, root, text) sorted by part, links that join all documents of a part that belong together.
+    """From rows (part, root, text) sorted by part, links between the roots of groups that belong together.
 
     A document is compared exactly with all that are in other groups by then. For
     each group that it joins one link goes out, so a part gives fewer links than it
@@ -149,8 +149,8 @@ def _joining(least: float):
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in _groups(batches, "part"):
-            row = group.column("row").to_numpy()
-            _, label = np.unique(group.column("root").to_numpy(), return_inverse=True)
+            root = group.column("root").to_numpy()
+            _, label = np.unique(root, return_inverse=True)
             sets = _sets(group.column("text"))
             size = np.array([*map(len, sets)])
             first = np.cumsum(size) - size
@@ -164,7 +164,7 @@ def _joining(least: float):
                 held[own] = 0
                 close = np.flatnonzero((both >= least * (size + size[i] - both)) & (label != label[i]))
                 joined, at = np.unique(label[close], return_index=True)
-                ends += [(int(row[i]), int(row[j])) for j in close[at]]
+                ends += [(int(root[i]), int(root[j])) for j in close[at]]
                 label[np.isin(label, joined)] = label[i]
             if ends:
                 one, other = np.array(ends).T
@@ -174,7 +174,7 @@ def _joining(least: float):
 
 
 def _links_between(placed: DataFrame, texts: DataFrame, least: float) -> DataFrame:
-    """Links (a, b) that join documents of one bucket whose roots differ so far.
+    """Links (a, b) between the roots of documents of one bucket that are in different groups so far.
 
     A bucket is compared in parts of bounded size: its rows are dealt into blocks,
     and each two blocks make a part.
@@ -186,7 +186,7 @@ def _links_between(placed: DataFrame, texts: DataFrame, least: float) -> DataFra
     dealt = stored(dealt.select(F.xxhash64("bucket", F.least("block", "with"), F.greatest("block", "with")).alias("part"), "row", "root"))
     few = join_sized(texts, stored(dealt.select("row").distinct()), "row", "left_semi")
     full = dealt.join(few, "row").repartition("part").sortWithinPartitions("part")
-    return full.select("part", "row", "root", "text").mapInArrow(_joining(least), "a long, b long").distinct()
+    return full.select("part", "root", "text").mapInArrow(_joining(least), "a long, b long").distinct()
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
@@ -232,11 +232,12 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     # What is left: members of one bucket that are in different groups so far.
     placed = join_sized(members, roots.withColumnRenamed("id", "row"), "row", "left").select("bucket", "row", F.coalesce("root", "row").alias("root"))
     more = stored(_links_between(placed, rows.select("row", "text"), least))
-    if not more.isEmpty():
-        roots = stored(components(spark, links.union(more)))
-
     nodes = join_sized(nodes, roots.select(F.col("id").alias("first"), "root"), "first", "left")
-    nodes = stored(nodes.select("row", "id", F.coalesce("root", "first").alias("root")))
+    nodes = nodes.select("row", "id", F.coalesce("root", "first").alias("root"))
+    if not more.isEmpty():  # groups that belong together are few: only their roots are joined
+        upper = stored(components(spark, more)).select(F.col("id").alias("root"), F.col("root").alias("top"))
+        nodes = join_sized(nodes, upper, "root", "left").select("row", "id", F.coalesce("top", "root").alias("root"))
+    nodes = stored(nodes)
     # A null id comes after all others.
     order = F.struct(F.col("id").isNull().alias("none"), "id", "row")
     found = stored(nodes.groupBy("root").agg(F.min(order).alias("head"), F.count("*").alias("size")).where("size > 1"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from filmgrid.plans.quality import ensure_checkpoint_dir
@@ -63,8 +63,10 @@ def components(spark: SparkSession, links: DataFrame) -> DataFrame:
     while True:
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         edges = _to_smallest(both, larger=True)
-        edges = stored(_to_smallest(edges, larger=False))
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        seen = Observation()  # summed up while the links are stored
+        found = _to_smallest(edges, larger=False).observe(seen, F.count("*").alias("n"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")).alias("hash"))
+        edges = stored(found)
+        now = seen.get
         if now == before:
             break
         before = now

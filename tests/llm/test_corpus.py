@@ -2,6 +2,7 @@
 
 import os
 import random
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -14,7 +15,7 @@ from filmgrid.llm import fixity, language, quality, queries, vectors
 from filmgrid.llm.bpe import Encoder, encode_texts, read_vocabulary
 from filmgrid.llm.exact_dedup import entries, exact_copies, filter_of, merged, without_copies
 from filmgrid.llm.language_model import score_texts
-from filmgrid.llm.mixing import frame_slots, mixed, mixing_slots, plan
+from filmgrid.llm.mixing import mixed, mixing_slots, schedule
 from filmgrid.llm.near_dedup import near_copies, without_near_copies
 from filmgrid.llm.training_order import sequences_from, slot_of, training_shards
 
@@ -117,22 +118,40 @@ def test_encoded_table(docs, none, vocabulary):
     assert encode_texts(none, vocabulary).count() == 0
 
 
-@given(st.lists(st.integers(1, 60), min_size=1, max_size=12))
+def side_by_side(blocks, weights, time):
+    """What has been read of each source by ``time`` if all are read at once, in proportion to their weights."""
+    read, left = dict.fromkeys(blocks, Fraction(0)), Fraction(time)
+    while left and (active := [s for s in blocks if read[s] < blocks[s]]):
+        speed = {s: Fraction(weights[s]) / sum(Fraction(weights[a]) for a in active) for s in active}
+        step = min(left, *((blocks[s] - read[s]) / speed[s] for s in active))
+        for s in active:
+            read[s] += speed[s] * step
+        left -= step
+    return read
+
+
+def check_mixture(blocks, weights, every=1):
+    slots = schedule(blocks, weights)
+    order = sorted((x, s) for s, own in slots.items() for x in own)
+    assert [x for x, _ in order] == list(range(sum(blocks.values())))
+    assert {s: len(own) for s, own in slots.items()} == blocks and all(own == sorted(own) for own in slots.values())
+    done = dict.fromkeys(blocks, 0)
+    for slot, s in order:
+        done[s] += 1
+        if slot % every == 0:
+            target = side_by_side(blocks, weights, slot + 1)
+            assert all(abs(done[s] - target[s]) < 1 for s in blocks)
+
+
+@given(st.lists(st.tuples(st.integers(0, 40), st.floats(1e-6, 1e6)), min_size=1, max_size=7))
 @settings(max_examples=80, deadline=None)
-def test_sources_stay_within_a_block_of_their_target(shares):
-    slots, size = frame_slots(shares), sum(shares)
-    assert sorted(x for s in slots for x in s) == list(range(size))
-    for n, own in zip(shares, slots, strict=True):
-        for k, slot in enumerate(own):
-            assert abs(k + 1 - n * (slot + 1) / size) < 1 and abs(k - n * slot / size) < 1
-
-
-def test_plan_uses_every_block_and_slot_once():
-    blocks = {"a": 5000, "b": 17, "c": 901}
-    used = []
-    for _, first, end, start, frame, slots in plan(blocks, {"a": 1, "b": 2, "c": 0.5}):
-        used += [start + (i // len(slots)) * frame + slots[i % len(slots)] for i in range(end - first)]
-    assert sorted(used) == list(range(sum(blocks.values())))
+def test_sources_stay_within_a_block_of_their_target(sources):
+    check_mixture({f"s{i}": n for i, (n, _) in enumerate(sources)}, {f"s{i}": w for i, (_, w) in enumerate(sources)})
+
+
+def test_uneven_weights_over_many_slots():
+    check_mixture({"a": 8000, "b": 15_000, "c": 30_000}, {"a": 1, "b": 2, "c": 4}, every=97)
+    check_mixture({"a": 30_000, "b": 50}, {"a": 1, "b": 0.0001}, every=97)
 
 
 def test_mixed_table(docs, none):
