@@ -4,8 +4,9 @@ Every text is cut into sequences of equal length. A keyed Feistel network over t
 smallest even power of two that holds them all permutes their numbers; a number that
 lands outside is sent through again until it lands inside. Each sequence so has one
 slot of its own, in an order that looks random and follows from the key alone,
-without a shuffle table. A shard holds a range of slots, so training reads shards one
-after another, and resumes at any slot by its shard and the stride.
+without a shuffle table. Partitions hold ranges of slots, in order, and every sequence
+takes the same number of bytes. So training reads the files of a written table one after
+another, and resumes at any slot.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from filmgrid.llm.sharing import numbered
 from filmgrid.llm.words import U64, mix
 
 ROUNDS = 6
+#: Bytes of sequences in a partition, and so in a written file.
+FILE_BYTES = 1 << 26
 
 
 def slot_of(number: np.ndarray, n: int, key: int) -> np.ndarray:
@@ -36,15 +39,18 @@ def slot_of(number: np.ndarray, n: int, key: int) -> np.ndarray:
     return out.astype(np.int64)
 
 
-def training_shards(docs: DataFrame, id_col: str, tokens_col: str, length: int = 1024, per_shard: int = 2048, key: int = 1) -> DataFrame:
-    """Shards of ``per_shard`` sequences, each ``length`` bytes of token ids, in the order that ``key`` gives.
+def training_shards(docs: DataFrame, id_col: str, tokens_col: str, length: int = 1024, key: int = 1, file_bytes: int = FILE_BYTES) -> DataFrame:
+    """Sequences of ``length`` bytes of token ids, in the order that ``key`` gives.
 
     ``tokens_col`` is binary: token ids in a fixed number of bytes that divides
-    ``length``. Returns one row per shard: shard, first_slot, n_sequences, ids (the
-    document of each sequence, by slot), lengths (the bytes of each that are token
-    ids), tokens (the sequences end to end). A document's last sequence is filled up
-    with zero bytes, which may look like a token: its length tells. Null and empty documents
-    have no sequence. The sequences are stored with their numbers before they get slots.
+    ``length``. Returns one row per sequence: slot (from 0, without gaps), the id of its
+    document, n_bytes (how many of its bytes are token ids) and tokens. A document's last
+    sequence is filled up with zero bytes, which may look like a token: n_bytes tells.
+    Partitions hold equal ranges of slots, sorted, so files that are written from them have
+    the slots in the order of their names.
+
+    Null and empty documents have no sequence. Documents that repeat an id are documents
+    like others. Sequences are stored with their numbers before they get slots.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(tokens_col).alias("tokens")).where("octet_length(tokens) > 0")
     pieces = F.expr(f"transform(sequence(0L, (octet_length(tokens) - 1) div {length}), k -> substring(tokens, cast(k * {length} + 1 as int), {length}))")
@@ -60,26 +66,13 @@ def training_shards(docs: DataFrame, id_col: str, tokens_col: str, length: int =
         at = places.to_numpy()
         return pa.array(slot_of(starts[at >> 33] + (at & ((1 << 33) - 1)), n, key))
 
-    kind = dict(cut.dtypes)["id"]
-    placed = cut.select(slot(place).alias("slot"), "id", "tokens")
+    placed = cut.select(slot(place).alias("slot"), F.col("id").alias(id_col), F.octet_length("tokens").alias("n_bytes"), "tokens")
+    per_file = max(1, file_bytes // length)
+    # Slots have no gaps, so ranges of equal size need no sampling.
+    files = placed.repartitionById(max(1, -(-n // per_file)), F.expr(f"cast(slot div {per_file} as int)")).sortWithinPartitions("slot")
+    return files.withColumn("tokens", F.expr(f"rpad(tokens, {length}, X'00')"))
 
-    def assemble(group: pa.Table) -> pa.Table:
-        group = group.sort_by("slot")
-        first = group.column("slot")[0].as_py()
-        pieces = group.column("tokens").to_pylist()
-        joined = b"".join(x.ljust(length, b"\0") for x in pieces)
-        return pa.table({
-            "shard": [first // per_shard], "first_slot": [first], "n_sequences": [len(group)],
-            "ids": pa.array([group.column("id").to_pylist()], pa.list_(group.schema.field("id").type)),
-            "lengths": pa.array([[*map(len, pieces)]], pa.list_(pa.int32())), "tokens": pa.array([joined], pa.binary()),
-        })
 
-    by_shard = placed.groupBy(F.expr(f"slot div {per_shard}"))
-    return by_shard.applyInArrow(assemble, f"shard long, first_slot long, n_sequences long, ids array<{kind}>, lengths array<int>, tokens binary")
-
-
-def sequences_from(shards: DataFrame, slot: int, length: int = 1024) -> DataFrame:
-    """The sequences from ``slot`` on, without filling, for a training run that resumes there: slot, id, tokens."""
-    rows = shards.where(F.col("first_slot") + F.col("n_sequences") > slot).select("first_slot", "lengths", "tokens", F.posexplode("ids").alias("at", "id"))
-    cut = F.expr(f"substring(tokens, at * {length} + 1, lengths[at])")
-    return rows.select((F.col("first_slot") + F.col("at")).alias("slot"), "id", cut.alias("tokens")).where(F.col("slot") >= slot)
+def sequences_from(shards: DataFrame, slot: int) -> DataFrame:
+    """The sequences from ``slot`` on, without filling, for a training run that resumes there."""
+    return shards.where(F.col("slot") >= slot).withColumn("tokens", F.expr("substring(tokens, 1, n_bytes)"))

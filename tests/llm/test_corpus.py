@@ -5,6 +5,7 @@ import random
 from fractions import Fraction
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -239,15 +240,21 @@ def test_slots_are_a_permutation():
         assert sorted(slot_of(np.arange(n), n, 3).tolist()) == list(range(n))
 
 
-def test_training_shards_round_trip(docs, none):
+def test_training_shards_round_trip(docs, none, tmp_path):
     tokens = docs.select("doc_id", F.encode("text", "UTF-8").alias("tokens"))
-    shards = training_shards(tokens, "doc_id", "tokens", length=64, per_shard=100)
+    training_shards(tokens, "doc_id", "tokens", length=64, file_bytes=6400).write.parquet(f"{tmp_path}/shards")
+    files = sorted(x for x in os.listdir(f"{tmp_path}/shards") if x.endswith(".parquet"))
+    assert len(files) > 10
+    slots = [pq.read_table(f"{tmp_path}/shards/{f}")["slot"].to_pylist() for f in files]
+    assert sum(slots, []) == list(range(sum(map(len, slots)))) and {len(x) for x in slots[:-1]} == {100}
+    shards = docs.sparkSession.read.parquet(f"{tmp_path}/shards")
+    assert shards.where("octet_length(tokens) <> 64").isEmpty()
     back = {}
-    for r in sequences_from(shards, 0, 64).collect():
-        back.setdefault(r["id"], []).append(bytes(r["tokens"]).rstrip(b"\0"))
+    for r in sequences_from(shards, 0).collect():
+        back.setdefault(r["doc_id"], []).append(bytes(r["tokens"]))
     text = dict(TEXTS)[10].encode()
     assert sorted(back[10]) == sorted(text[k : k + 64] for k in range(0, len(text), 64))
-    assert sequences_from(shards, 150, 64).agg(F.min("slot")).first()[0] == 150
+    assert sequences_from(shards, 150).agg(F.min("slot")).first()[0] == 150
     assert training_shards(tokens.where("false"), "doc_id", "tokens").count() == 0
 
 
@@ -274,8 +281,8 @@ def test_training_sequences_hold_token_ids(spark, tmp_path, vocabulary):
     texts = {1: "What!", 2: "!" * 3, 3: prose(6, 3000)}  # '!' is token 0, as the filling
     spark.createDataFrame([*texts.items()], "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
     back = {}
-    for r in sequences_from(queries.training_sequences(spark, str(tmp_path)), 0, 4096).collect():
-        back.setdefault(r["id"], []).append(bytes(r["tokens"]))
+    for r in sequences_from(queries.training_sequences(spark, str(tmp_path)), 0).collect():
+        back.setdefault(r["doc_id"], []).append(bytes(r["tokens"]))
     coded = dict(zip(texts, Encoder(vocabulary).encode([*texts.values()]), strict=True))
     assert {i: sorted(x) for i, x in back.items()} == {i: sorted(x[k : k + 4096] for k in range(0, len(x), 4096)) for i, x in coded.items()}
 
@@ -290,8 +297,8 @@ def test_rows_that_come_in_another_order_each_time(spark):
     assert sorted(r["doc_id"] for r in mixed(moving).collect()) == list(range(120))
     scores = score_texts(moving, "true").collect()
     assert {r["doc_id"]: r["n_tokens"] for r in scores} == {n: len(t.split()) + 1 for n, t in enumerate(texts)}
-    shards = training_shards(moving.select("doc_id", F.encode("text", "UTF-8").alias("tokens")), "doc_id", "tokens", length=64, per_shard=50)
-    slots = [r["slot"] for r in sequences_from(shards, 0, 64).collect()]
+    shards = training_shards(moving.select("doc_id", F.encode("text", "UTF-8").alias("tokens")), "doc_id", "tokens", length=64)
+    slots = [r["slot"] for r in sequences_from(shards, 0).collect()]
     assert sorted(slots) == list(range(sum(-(-len(t) // 64) for t in texts)))
 
 
