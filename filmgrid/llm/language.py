@@ -74,6 +74,8 @@ class LanguageModel:
             return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(score)], ["lang", "score"])
 
         none = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
+        if not self.languages:
+            return none
         return F.when(F.coalesce(text, F.lit("")).rlike(r"\p{L}"), known(F.coalesce(text, F.lit("")))).otherwise(none)
 
 
@@ -118,11 +120,11 @@ def fit(rows: SparseRows, languages: list[str], hashing: Hashing, epochs: int =
 def train_language(docs: DataFrame, labels: DataFrame, sample: int = 4000, hashing: Hashing = Hashing()) -> LanguageModel:
     """Fits on at most ``sample`` documents. ``docs``: id, text. ``labels``: id, label (a language code; nulls are left out).
 
-    With no labelled document there is nothing to learn, which raises ValueError.
+    With no labelled document there is nothing to learn: every text's language is undetermined then.
     """
     labels = labels.where("label is not null")
     languages = [r["label"] for r in labels.select("label").distinct().orderBy("label").collect()]
     if not languages:
-        raise ValueError("no document has a language to learn from")
+        return LanguageModel(hashing, (), (), (), np.zeros((hashing.size, 0), np.float32), np.zeros(0))
     index = F.create_map(*[F.lit(x) for i, code in enumerate(languages) for x in (code, i)])
     return fit(sample_features(docs, labels.withColumn("label", index[F.col("label")]), hashing, sample), languages, hashing)

@@ -309,3 +309,9 @@ def test_audit_names_damaged_records(spark):
     found = fixity.audit(records, damaged).join(records, ["file", "offset"]).select("page_id", "state").collect()
     assert sorted(map(tuple, found)) == [(5, "missing"), (7, "changed"), (650, "changed")]
     assert fixity.audit(records, records).count() == 0 and fixity.audit(damaged, records).where("state = 'extra'").count() == 1
+
+
+def test_no_language_to_learn_from(spark, docs, none):
+    for rows in (docs, none):
+        model = language.train_language(rows.select(F.col("doc_id").alias("id"), "text"), rows.select(F.col("doc_id").alias("id"), F.lit(None).cast("string").alias("label")))
+        assert {r[0].lang for r in rows.select(model.predict(F.col("text")).alias("found")).collect()} <= {"und"}
