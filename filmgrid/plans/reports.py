@@ -189,5 +189,3 @@ SELECT genre_name, title_id, primary_title, CAST(average_rating AS DOUBLE) AS av
   WINDOW w AS (PARTITION BY genre_name ORDER BY average_rating DESC NULLS LAST, title_id))
 WHERE genre_rank <= 3
 """
-
-REFERENCE_SQL = {"genre_leaders": GENRE_LEADERS_SQL}
