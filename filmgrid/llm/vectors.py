@@ -1,11 +1,17 @@
-"""Near-duplicate vectors, compared exactly within overlapping shards.
+"""Near-duplicate vectors, found on a flat graph with pruned ties.
 
 Vectors are dealt to the shards of their nearest centres, several each, so shards
-overlap. In a shard every vector is compared with every other, in double precision:
-in a dense group no smaller set of comparisons is sure to reach all links. A shard
-that many vectors crowd into is dealt into blocks, and each two blocks are compared,
-so no task holds a whole crowd. A sample of vectors is compared with all others to
-measure recall; if it is too low, shards overlap more and the search runs again.
+overlap. In each shard every vector is tied to its closest ones, leaving out those that
+a closer neighbour already leads to, and its ties from all shards are united. The search
+walks these ties, greedily from the shard's medoid and from the vector's own place, and
+goes on through everything in range until nothing new is. In a dense group the closest
+ones are all of that group, so no tie leads out of it: vectors with more neighbours in
+range than they could be tied to are compared with the whole shard instead.
+
+All similarities are computed in double precision on the vectors themselves. A shard
+that many vectors crowd into is dealt into blocks, and each two blocks are searched
+together, so no task holds a whole crowd. A sample of vectors is compared with all
+others to measure recall; if it is too low, shards overlap more and the search runs again.
 """
 
 from __future__ import annotations
@@ -21,8 +27,12 @@ from filmgrid.llm.sharing import components, join_sized, stored
 
 #: Vectors that centres are fitted on, and vectors a centre; vectors of each of the audit's two samples.
 FITTED, A_SHARD, AUDITED = 20_000, 1000, 256
-#: Vectors that are compared with a block at a time.
+#: The closest ones that a vector's ties are chosen from; its ties in a shard.
+CANDIDATES, TIES = 40, 20
+#: Vectors that are searched for at a time.
 QUERIES = 256
+#: How much farther than the range the walk goes on, as there may be ways back into it.
+BEYOND = 1.5
 #: Vectors of one shard that a task takes at a time, twice over: larger shards are dealt into blocks.
 BLOCK = 8000
 #: Shards a vector is in, widened step by step while the audit finds a lower recall than this.
@@ -48,8 +58,82 @@ def centres_of(sample: np.ndarray, k: int, rounds: int = 8) -> np.ndarray:
     return centres
 
 
-def in_range(x: np.ndarray, one: np.ndarray, other: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of different places, from ``one`` and ``other``, whose vectors have a similarity of ``least`` or more."""
+def pruned_ties(x: np.ndarray, least: float, slack: float = 1.2) -> tuple[list[np.ndarray], np.ndarray]:
+    """The places that each vector is tied to, and whether more than its candidates may be in range.
+
+    Of the closest ones, nearest first, each is left out that is closer, by ``slack``, to one already chosen.
+    """
+    ties: list[np.ndarray] = []
+    n, width = len(x), min(CANDIDATES, len(x) - 1)
+    crowded = np.zeros(n, bool)
+    if width < 1:
+        return [np.zeros(0, np.int64)] * n, crowded
+    for at in range(0, n, QUERIES):
+        own = x[at : at + QUERIES]
+        rows = np.arange(len(own))
+        close = own @ x.T
+        close[rows, at + rows] = -2
+        found = np.argpartition(-close, width - 1, axis=1)[:, :width]
+        found = np.take_along_axis(found, np.argsort(-np.take_along_axis(close, found, 1), axis=1, kind="stable"), 1)
+        far = 1 - np.take_along_axis(close, found, 1)
+        crowded[at + rows] = far[:, -1] <= 1 - least + 1e-9
+        around, left, chosen = x[found], np.ones(found.shape, bool), np.zeros(found.shape, bool)
+        for _ in range(TIES):
+            pick, some = left.argmax(1), left.any(1)
+            chosen[rows[some], pick[some]] = True
+            between = 1 - (around @ around[rows, pick][:, :, None])[:, :, 0]
+            left &= slack * between > far
+            left[rows, pick] = False
+        ties += [found[i][chosen[i]] for i in rows]
+    return ties, crowded & (width == CANDIDATES)
+
+
+def _tie(least: float):
+    def tie(batch: pa.Table) -> pa.Table:
+        ids = batch.column("id").to_numpy()
+        ties, crowded = pruned_ties(_matrix(batch.column("vector")), least)
+        return pa.table({"id": ids, "ties": pa.array([ids[t] for t in ties], pa.list_(pa.int64())), "crowded": crowded})
+
+    return tie
+
+
+Pairs = tuple[np.ndarray, np.ndarray]
+
+
+def walked(x: np.ndarray, queries: np.ndarray, one: np.ndarray, other: np.ndarray, least: float) -> Pairs:
+    """Pairs (query, found) in range that the ties between the places ``one`` and ``other`` lead to."""
+    n = len(x)
+    ends = np.unique(np.concatenate([one * n + other, other * n + one]))
+    to_all, first = ends % n, np.searchsorted(ends // n, np.arange(n + 1))
+    medoid = int((x @ x.sum(0)).argmax())
+    hits: list[Pairs] = [(queries[:0], queries[:0])]
+    for at in range(0, len(queries), QUERIES):
+        own = queries[at : at + QUERIES]
+        rows = np.arange(len(own))
+        seen = np.zeros((len(own), n), bool)
+        seen[rows, own] = True
+        best = np.full(len(own), -1.0)
+        # Each query starts from the medoid and from its own place, whose ties are followed first.
+        q, to, node_q, node = rows, np.full(len(own), medoid), rows, own
+        while len(q):
+            new = ~seen[q, to]
+            q, to = q[new], to[new]
+            seen[q, to] = True
+            close = np.einsum("ij,ij->i", x[own[q]], x[to])
+            hits.append((own[q[close >= least]], to[close >= least]))
+            on = (1 - close <= BEYOND * (1 - least)) | (close > best[q])  # all in range, and what leads nearer
+            np.maximum.at(best, q, close)
+            node_q, node = np.concatenate([node_q, q[on]]), np.concatenate([node, to[on]])
+            counts = first[node + 1] - first[node]
+            to = to_all[np.arange(counts.sum()) + np.repeat(first[node] - np.cumsum(counts) + counts, counts)]
+            met = np.unique(np.repeat(node_q, counts) * n + to)
+            q, to = met // n, met % n
+            node_q, node = node_q[:0], node[:0]
+    return np.concatenate([a for a, _ in hits]), np.concatenate([b for _, b in hits])
+
+
+def compared(x: np.ndarray, one: np.ndarray, other: np.ndarray, least: float) -> Pairs:
+    """Pairs of different places in range, from ``one`` and ``other``, by comparing them all."""
     close = x[one] @ x[other].T
     q, to = np.nonzero(close >= least - 1e-9)
     # A matrix product rounds by its shape: what is this near to the limit is computed alike for both ends.
@@ -60,25 +144,44 @@ def in_range(x: np.ndarray, one: np.ndarray, other: np.ndarray, least: float) ->
     return q[keep], to[keep]
 
 
+def in_range(x: np.ndarray, one: np.ndarray, other: np.ndarray, crowded: np.ndarray, block: np.ndarray, least: float) -> Iterator[Pairs]:
+    """Pairs in range, each in both directions, in parts; if there are two blocks, only pairs across them."""
+    n, blocks = len(x), np.unique(block)
+    q, to = walked(x, np.flatnonzero(~crowded), one, other, least)
+    some = ~crowded[to] & ((len(blocks) == 1) | (block[q] != block[to]))
+    both = np.unique(np.concatenate([q[some] * n + to[some], to[some] * n + q[some]]))
+    yield both // n, both % n
+    for b in blocks:
+        queries = np.flatnonzero(crowded & (block == b))
+        others = np.flatnonzero((len(blocks) == 1) | (block != b))
+        for at in range(0, len(queries), QUERIES):
+            q, to = compared(x, queries[at : at + QUERIES], others, least)
+            yield q, to
+            back = ~crowded[to]
+            order = np.argsort(to[back], kind="stable")
+            yield to[back][order], q[back][order]
+
+
 def _search(least: float):
     def search(batch: pa.Table) -> pa.Table:
         batch = batch.sort_by("id")
         ids, copies = batch.column("id").to_numpy(), batch.column("copies").to_numpy()
         shards = np.array(batch.column("shards").to_pylist()).reshape(len(ids), -1)
-        here, low, high = (batch.column(c)[0].as_py() for c in ("shard", "low", "high"))
-        x, block = _matrix(batch.column("vector")), batch.column("block").to_numpy()
-        one, other = np.flatnonzero(block == low), np.flatnonzero(block == high)
+        here = batch.column("shard")[0].as_py()
+        ties = batch.column("ties").combine_chunks()
+        one = np.repeat(np.arange(len(ids)), ties.value_lengths().to_numpy(zero_copy_only=False))
+        tied = ties.flatten().to_numpy()
+        other = np.minimum(np.searchsorted(ids, tied), len(ids) - 1)
+        known = ids[other] == tied
+        crowded = batch.column("crowded").to_numpy()
         links, label = np.zeros(len(ids), np.int64), np.arange(len(ids))
-        for at in range(0, len(one), QUERIES):
-            q, to = in_range(x, one[at : at + QUERIES], other, least)
+        for q, to in in_range(_matrix(batch.column("vector")), one[known], other[known], crowded, batch.column("block").to_numpy(), least):
             # A link is counted in the first of the shards that hold both of its ends.
             counted = np.ones(len(q), bool)
             for a in shards.T:
                 for b in shards.T:
                     counted &= (a[q] != b[to]) | (a[q] >= here)
             links += np.bincount(q[counted], copies[to[counted]], len(ids)).astype(np.int64)
-            if low != high:
-                links += np.bincount(to[counted], copies[q[counted]], len(ids)).astype(np.int64)
             first = np.flatnonzero(np.diff(q, prepend=-1))
             for own, near in zip(q[first], np.split(to, first[1:]), strict=False):
                 if (label[near] != label[own]).any():
@@ -105,7 +208,9 @@ def _linked(nodes: DataFrame, centres: np.ndarray, overlap: int, least: float) -
     members = members.withColumn("with", F.explode(F.expr("sequence(0L, blocks - 1)")))
     members = members.withColumns({"low": F.least("block", "with"), "high": F.greatest("block", "with")}).drop("blocks", "with")
     part = ["shard", "low", "high"]
-    return stored(members.groupBy(*part).applyInArrow(_search(least), "id long, links long, label long"))
+    ties = members.select(*part, "id", "vector").groupBy(*part).applyInArrow(_tie(least), "id long, ties array<long>, crowded boolean")
+    ties = stored(ties.groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("ties"))).alias("ties"), F.bool_or("crowded").alias("crowded")))
+    return stored(members.join(ties.hint("merge"), "id").groupBy(*part).applyInArrow(_search(least), "id long, links long, label long"))
 
 
 def _audit(nodes: DataFrame, found: DataFrame, least: float) -> float:

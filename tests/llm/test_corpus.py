@@ -209,6 +209,20 @@ def test_near_vectors_against_all_pairs(spark, monkeypatch, block):
     assert all(got[i]["n_links"] == 0 and got[i]["kept"] for i in range(3000, 3005))
 
 
+def test_ties_lead_to_what_is_in_range():
+    r = np.random.default_rng(9)
+    x = r.normal(size=(1200, 16))
+    x[600:] = x[r.integers(0, 60, 600)] + r.normal(size=(600, 16)) * 0.15
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    ties, crowded = vectors.pruned_ties(x, 0.9)
+    assert not crowded.any() and max(map(len, ties)) <= vectors.TIES and sum(map(len, ties)) < 0.5 * len(x) * vectors.CANDIDATES
+    one, other = np.repeat(np.arange(len(x)), [*map(len, ties)]), np.concatenate(ties)
+    found = set(zip(*map(np.ndarray.tolist, vectors.walked(x, np.arange(len(x)), one, other, 0.9)), strict=True))
+    true = {(a, b) for a, b in np.argwhere(x @ x.T >= 0.9).tolist() if a != b}
+    assert found <= true and len(found) >= 0.99 * len(true) > 0
+    assert vectors.pruned_ties(np.tile(x[:1], (60, 1)), 0.9)[1].all()
+
+
 def test_links_between_dense_groups(spark, monkeypatch):
     r = np.random.default_rng(4)
     a, b = np.eye(32)[0], np.eye(32)[0] * 0.93 + np.eye(32)[1] * (1 - 0.93**2) ** 0.5
