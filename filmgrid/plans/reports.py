@@ -189,3 +189,77 @@ SELECT genre_name, title_id, primary_title, CAST(average_rating AS DOUBLE) AS av
   WINDOW w AS (PARTITION BY genre_name ORDER BY average_rating DESC NULLS LAST, title_id))
 WHERE genre_rank <= 3
 """
+
+MULTI_GENRE_TITLES_SQL = "WITH " + CANONICAL_CTES_DUCKDB + r"""
+SELECT title_id, primary_title, release_year, CAST(average_rating AS DOUBLE) AS average_rating, string_agg(genre_name, ', ' ORDER BY genre_name) AS genre_list
+FROM title JOIN title_genre USING (title_id) WHERE release_year > 2010 AND average_rating > 7
+GROUP BY title_id, primary_title, release_year, title.average_rating HAVING count(*) >= 3
+"""
+
+PERSON_MAIN_ROLE_SQL = "WITH " + CANONICAL_CTES_DUCKDB + r""",
+main_role AS (
+  SELECT person_id, role_name FROM credits GROUP BY person_id, role_name
+  QUALIFY row_number() OVER (PARTITION BY person_id ORDER BY count(*) DESC, role_name) = 1)
+SELECT person_id, name, any_value(m.role_name) AS most_common_role, count(*) AS total_titles, CAST(sum(average_rating) AS DOUBLE) / count(average_rating) AS avg_title_rating
+FROM person JOIN credits USING (person_id) JOIN title USING (title_id) JOIN main_role m USING (person_id)
+GROUP BY person_id, name HAVING min(number_of_votes) >= 1000 AND count(*) >= 5
+"""
+
+SERIES_SUMMARY_SQL = "WITH " + CANONICAL_CTES_DUCKDB + r""",
+links AS (
+  SELECT parentTconst AS series_id, TRY_CAST(regexp_extract(seasonNumber, '^\s*([+-]?[0-9]+)', 1) AS INTEGER) AS season, average_rating
+  FROM title_episode JOIN title ON tconst = title_id),
+best AS (
+  SELECT series_id, season, (2 * sum(CAST(average_rating * 100 AS BIGINT)) + count(average_rating)) // (2 * count(average_rating)) / 100.0 AS season_rating
+  FROM links GROUP BY series_id, season
+  QUALIFY row_number() OVER (PARTITION BY series_id ORDER BY season_rating DESC NULLS LAST, season NULLS LAST) = 1),
+sizes AS (SELECT series_id, count(*) AS episodes FROM links GROUP BY series_id),
+lengths AS (SELECT DISTINCT tconst, TRY_CAST(regexp_extract(runtimeMinutes, '^\s*([+-]?[0-9]+)(\.[0-9]*)?\s*$', 1) AS INTEGER) AS minutes FROM title_basics)
+SELECT title_id, primary_title, episodes, CAST(minutes AS DOUBLE), CAST(average_rating AS DOUBLE), season, season_rating
+FROM title JOIN sizes s ON title_id = s.series_id JOIN best b ON title_id = b.series_id JOIN lengths ON title_id = tconst
+WHERE title_type_name = 'tvSeries'
+"""
+
+LOCALIZATION_GAPS_SQL = "WITH " + CANONICAL_CTES_DUCKDB + r""",
+found AS (
+  SELECT titleId AS title_id, count(DISTINCT language_code) AS total_localizations, list(region_code) AS codes,
+         list_sort(list(DISTINCT {'language_code': language_code, 'region_code': region_code})) AS available_localizations
+  FROM title_akas JOIN regions ON region = region_code JOIN languages ON language = language_code GROUP BY titleId)
+SELECT title_id, primary_title, total_localizations, [x FOR x IN ['US', 'UK'] IF NOT list_contains(codes, x)] AS missing_regions, available_localizations
+FROM found JOIN title USING (title_id) WHERE total_localizations >= 5 AND len(missing_regions) >= 2
+"""
+
+ACTOR_DIRECTOR_PAIRS_SQL = "WITH " + CANONICAL_CTES_DUCKDB + r""",
+worked AS (
+  SELECT a.person_id AS actor_id, d.person_id AS director_id, title_id, genre_name, average_rating
+  FROM credits a JOIN credits d USING (title_id) JOIN title_genre USING (title_id) JOIN title USING (title_id)
+  WHERE a.role_name = 'actor' AND d.role_name = 'director'),
+qualified AS (SELECT actor_id, genre_name FROM worked GROUP BY actor_id, genre_name HAVING count(DISTINCT director_id) >= 3),
+names AS (SELECT DISTINCT person_id, name FROM person)
+SELECT actor_id, a.name, director_id, d.name, count(DISTINCT title_id),
+       (2 * sum(CAST(average_rating * 100 AS BIGINT)) + count(average_rating)) // (2 * count(average_rating)) / 100.0, list_sort(list(DISTINCT genre_name))
+FROM worked JOIN qualified USING (actor_id, genre_name) JOIN names a ON a.person_id = actor_id JOIN names d ON d.person_id = director_id
+GROUP BY actor_id, a.name, director_id, d.name
+"""
+
+TYPE_YEAR_TRENDS_SQL = "WITH " + CANONICAL_CTES_DUCKDB + r""",
+years AS (
+  SELECT release_year, title_type_name, count(*) AS n, avg(CAST(average_rating AS DOUBLE)) AS rating
+  FROM title WHERE release_year IS NOT NULL GROUP BY release_year, title_type_name)
+SELECT release_year, title_type_name, n, rating, CAST(sum(n) OVER so_far AS BIGINT),
+       coalesce(sum(rating * n) OVER so_far, 0) / sum(n) OVER so_far, avg(rating) OVER (so_far ROWS 4 PRECEDING)
+FROM years WINDOW so_far AS (PARTITION BY title_type_name ORDER BY release_year)
+"""
+
+CAREER_PROGRESSION_SQL = "WITH " + CANONICAL_CTES_DUCKDB + r""",
+years AS (
+  SELECT person_id, release_year, count(DISTINCT title_id) AS n FROM credits JOIN title USING (title_id)
+  WHERE release_year IS NOT NULL GROUP BY person_id, release_year),
+latest AS (
+  SELECT person_id, n - lag(n) OVER (PARTITION BY person_id ORDER BY release_year) AS change FROM years
+  QUALIFY row_number() OVER (PARTITION BY person_id ORDER BY release_year DESC) = 1),
+people AS (
+  SELECT DISTINCT nconst AS person_id, primaryName AS name, TRY_CAST(regexp_extract(deathYear, '^\s*([+-]?[0-9]+)(\.[0-9]*)?\s*$', 1) AS INTEGER) AS died FROM name_basics)
+SELECT person_id, name, min(release_year), max(release_year), max(release_year) - min(release_year) + 1, any_value(change), CAST(max(release_year) >= 2024 AS INTEGER)
+FROM people JOIN years USING (person_id) JOIN latest USING (person_id) WHERE died IS NULL OR release_year <= died GROUP BY person_id, name
+"""

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmgrid.plans.sqlgen import sanitize_sql_text, tokens_per_second, validation_error
+from filmgrid.sources.warehouse import Warehouse
 
 
 def read_responses_stream(spark: SparkSession, source_dir: str, schema, files_per_trigger: int = 1) -> DataFrame:
@@ -70,19 +71,21 @@ def stream_model_daily_stats(spark: SparkSession, source_dir: str, sink_dir: str
                              schema, available_now: bool = True) -> DataFrame:
     """Keeps a per-day statistics table current as answers stream in; returns the table.
 
-    Each micro-batch emits the complete current result, which replaces the
-    sink table whole: replaying a batch after a failure writes the same rows.
+    The table is ``reports/model_daily_stats`` of the warehouse in ``sink_dir``. Each
+    micro-batch emits the complete current result as a new version of it, so readers
+    always find a whole table, and replaying a batch after a failure gives the same rows.
     """
+    warehouse = Warehouse(spark, sink_dir)
     stats = daily_stats(read_responses_stream(spark, source_dir, schema))
 
     def replace(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(sink_dir)
+        warehouse.replace(batch, "reports", "model_daily_stats")
 
     query = stats.writeStream.outputMode("complete").option("checkpointLocation", checkpoint_dir).foreachBatch(
         replace)
     query = (query.trigger(availableNow=True) if available_now else query).start()
     if available_now:
         query.awaitTermination()
-    return spark.read.parquet(sink_dir).select(
+    return warehouse.read("reports", "model_daily_stats").select(
         "model", F.col("version").cast("int"), "day", "responses", "failed_requests", "rejected",
         "avg_tokens_per_second")

@@ -58,7 +58,7 @@ def test_builder_matches_reference_sql(spark, table, sf):
 
 
 def _close(got, want):
-    got, want = _rows(got), _rows(want)
+    got, want = (sorted(rows, key=lambda r: tuple((x is None, str(_norm(x))) for x in r)) for rows in (got, want))
     assert len(got) == len(want)
     for g, w in zip(got, want):
         assert all(math.isclose(a, b, abs_tol=1e-6) if isinstance(a, float) and b is not None else a == b for a, b in zip(g, w)), (g, w)
@@ -72,3 +72,17 @@ def test_reports_match_reference_sql(spark, sf):
     ages = {(r.title_type_name, int(r.time_period.split("-")[0])): r.is_golden_age for r in tp.golden_ages(spark, root).collect()}
     golden = {(t, y): g for t, y, g in _duck(root).execute(tp.GOLDEN_AGES_SQL).fetchall()}
     assert golden and {k for k, g in ages.items() if g} == {k for k, g in golden.items() if g}
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", [
+    "multi_genre_titles", "person_main_role", "series_summary", "localization_gaps", "actor_director_pairs", "type_year_trends", "career_progression"])
+def test_report_matches_reference_sql(spark, name, sf):
+    root = data_dir(sf)
+    sql, options = getattr(reports, f"{name.upper()}_SQL"), {}
+    if name == "person_main_role":  # in tables this small, nobody's titles all have a thousand votes
+        sql, options = sql.replace(">= 1000", ">= 5"), {"min_votes": 5}
+    want = _duck(root).execute(sql).fetchall()
+    assert want or sf == "odd"
+    got = [[[tuple(x) if isinstance(x, tuple) else x for x in v] if isinstance(v, list) else v for v in r] for r in getattr(reports, name)(spark, root, **options).collect()]
+    _close(got, [[[tuple(x.values()) if isinstance(x, dict) else x for x in v] if isinstance(v, list) else v for v in r] for r in want])
