@@ -1,7 +1,7 @@
 """Column profiles of the raw dumps, taken before the canonical build.
 
-One aggregate pass per table computes every column's counts; the wide row
-is then unpivoted to one row per column.
+Each table is read once, as pairs of a column and a value. Equal pairs are counted
+first, so what is shuffled and checked are the distinct values, not the rows.
 """
 
 from __future__ import annotations
@@ -22,32 +22,34 @@ FLAG_COLUMNS = {"isAdult", "isOriginalTitle"}
 ONE_DECIMAL_COLUMNS = {"averageRating"}
 
 
-def parses(column: str) -> Column:
+def parses(column: str, value: Column) -> Column:
     """Whether a non-missing value is valid for the column's intended type."""
-    c = F.col(column)
     if column in INTEGER_COLUMNS:
-        return lenient_int(c).isNotNull()
+        return lenient_int(value).isNotNull()
     if column in FLAG_COLUMNS:
-        return c.isin("0", "1")
+        return value.isin("0", "1")
     if column in ONE_DECIMAL_COLUMNS:
-        return c.rlike("^[0-9]+\\.[0-9]$")
+        return value.rlike("^[0-9]+\\.[0-9]$")
     return F.lit(True)
 
 
 def profile_table(df: DataFrame, table: str, columns: list[str]) -> DataFrame:
-    aggs = []
-    for i, col in enumerate(columns):
-        c = F.col(col)
-        missing = c.isNull() | (c == F.lit(MARKER))
-        aggs += [F.count_if(c.isNull()).alias(f"n{i}"), F.count_if(c == F.lit(MARKER)).alias(f"m{i}"),
-                 F.count_distinct(c).alias(f"d{i}"), F.count_if(~missing & ~parses(col)).alias(f"u{i}")]
-    wide = df.agg(F.count(F.lit(1)).alias("rows"), *aggs)
-    stacked = F.explode(F.array(*[
-        F.struct(F.lit(col).alias("column_name"), F.col(f"n{i}").cast("long").alias("nulls"),
-                 F.col(f"m{i}").cast("long").alias("markers"), F.col(f"d{i}").cast("long").alias("distinct_values"),
-                 F.col(f"u{i}").cast("long").alias("unparsed")) for i, col in enumerate(columns)]))
-    return wide.select(F.lit(table).alias("table_name"), F.col("rows").cast("long"), stacked.alias("p")).select(
-        "table_name", "p.column_name", "rows", "p.nulls", "p.markers", "p.distinct_values", "p.unparsed")
+    """One row per column, with counts of zero if the table is empty."""
+    pairs = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in columns])).alias("p"))
+    counts = pairs.groupBy("p.column_name", "p.value").agg(F.count(F.lit(1)).alias("n"))
+    value, marker = F.col("value"), F.col("value") == MARKER
+    valid = F.coalesce(*[F.when(F.col("column_name") == c, parses(c, value)) for c in columns])
+
+    def rows_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("n")).otherwise(0))
+
+    found = counts.groupBy("column_name").agg(
+        F.sum("n").alias("rows"), rows_where(value.isNull()).alias("nulls"), rows_where(marker).alias("markers"),
+        F.count("value").alias("distinct_values"), rows_where(~marker & ~valid).alias("unparsed"))
+    names = df.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, columns))).alias("column_name"))
+    numbers = ["rows", "nulls", "markers", "distinct_values", "unparsed"]
+    return names.join(found, "column_name", "left").select(
+        F.lit(table).alias("table_name"), "column_name", *[F.coalesce(F.col(n), F.lit(0)).cast("long").alias(n) for n in numbers])
 
 
 def profile_raw_dumps(spark: SparkSession, root) -> DataFrame:
