@@ -530,6 +530,65 @@ SELECT genre_name, adult_share FROM (
 WHERE adult_share > 0.2
 """
 
+SEARCH_MOVIES_SQL = "WITH " + CANONICAL_CTES_DUCKDB + r"""
+SELECT primary_title FROM title WHERE title_type_name = 'movie' AND contains(lower(primary_title), 'star')
+"""
+
+UNRATED_MOVIES_SQL = "WITH " + CANONICAL_CTES_DUCKDB + r"""
+SELECT primary_title FROM title WHERE title_type_name = 'movie' AND average_rating IS NULL
+"""
+
+LONG_MOVIES_SQL = r"""
+SELECT primary_title, duration_minutes FROM (
+  SELECT primaryTitle AS primary_title, TRY_CAST(regexp_extract(runtimeMinutes, '^\s*([+-]?[0-9]+)(\.[0-9]*)?\s*$', 1) AS INTEGER) AS duration_minutes
+  FROM title_basics b LEFT JOIN title_ratings r ON b.tconst = r.tconst WHERE titleType = 'movie')
+WHERE duration_minutes > 150
+"""
+
+TOP_MOVIES_IN_GENRE_SQL = "WITH " + CANONICAL_CTES_DUCKDB + r"""
+SELECT primary_title, CAST(average_rating AS DOUBLE) AS average_rating FROM title JOIN title_genre USING (title_id)
+WHERE title_type_name = 'movie' AND genre_name = 'Action' AND average_rating IS NOT NULL
+ORDER BY title.average_rating DESC, title_id LIMIT 10
+"""
+
+MOVIES_IN_ALL_GENRES_SQL = "WITH " + CANONICAL_CTES_DUCKDB + r"""
+SELECT min(primary_title) AS primary_title FROM title JOIN title_genre USING (title_id)
+WHERE title_type_name = 'movie' AND genre_name IN ('Action', 'Adventure')
+GROUP BY title_id HAVING count(DISTINCT genre_name) = 2
+"""
+
+TITLES_IN_LOCALE_SQL = "WITH " + CANONICAL_CTES_DUCKDB + r"""
+SELECT DISTINCT primary_title FROM title WHERE title_id IN (
+  SELECT titleId FROM title_akas JOIN regions ON region = region_code JOIN languages ON language = language_code
+  WHERE region_name = 'Spain' AND language_name = 'Spanish')
+"""
+
+TOP_TITLES_IN_REGION_SQL = "WITH " + CANONICAL_CTES_DUCKDB + r"""
+SELECT primary_title, CAST(average_rating AS DOUBLE) AS average_rating
+FROM title JOIN title_akas ON title_id = titleId JOIN regions ON region = region_code
+WHERE region_name = 'United States' AND average_rating IS NOT NULL ORDER BY title.average_rating DESC, title_id LIMIT 10
+"""
+
+TOP_RECENT_PER_GENRE_SQL = "WITH " + CANONICAL_CTES_DUCKDB + r"""
+SELECT genre_name, primary_title, release_year, CAST(average_rating AS DOUBLE) AS average_rating FROM title JOIN title_genre USING (title_id)
+WHERE release_year >= 2016 AND average_rating IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY genre_name ORDER BY title.average_rating DESC, title_id) <= 3
+"""
+
+BEST_GENRE_PER_YEAR_SQL = "WITH " + CANONICAL_CTES_DUCKDB + r"""
+SELECT release_year, genre_name, avg(CAST(average_rating AS DOUBLE)) AS avg_rating FROM title JOIN title_genre USING (title_id)
+WHERE release_year >= 2006 AND average_rating IS NOT NULL GROUP BY release_year, genre_name
+QUALIFY row_number() OVER (PARTITION BY release_year ORDER BY sum(CAST(title.average_rating * 100 AS BIGINT)) / count(*) DESC, genre_name) = 1
+"""
+
+MOVIES_WITH_ALL_PEOPLE_SQL = "WITH " + CANONICAL_CTES_DUCKDB + r""",
+wanted AS (SELECT DISTINCT name FROM person WHERE person_id IN ('nm0000002', 'nm0000003'))
+SELECT any_value(primary_title) AS primary_title, any_value(release_year) AS release_year
+FROM title JOIN credits USING (title_id) JOIN person USING (person_id) JOIN wanted USING (name)
+WHERE title_type_name = 'movie' GROUP BY title_id HAVING count(DISTINCT name) = (SELECT count(*) FROM wanted)
+"""
+
+
 REFERENCE_SQL = {
     "movies_rated_at_least": MOVIES_RATED_AT_LEAST_SQL,
     "adult_movies_after": ADULT_MOVIES_AFTER_SQL,
@@ -550,4 +609,14 @@ REFERENCE_SQL = {
     "top_recent_actors": TOP_RECENT_ACTORS_SQL,
     "most_voted_actors": MOST_VOTED_ACTORS_SQL,
     "actors_across_eras": ACTORS_ACROSS_ERAS_SQL,
+    "search_movies": SEARCH_MOVIES_SQL,
+    "unrated_movies": UNRATED_MOVIES_SQL,
+    "long_movies": LONG_MOVIES_SQL,
+    "top_movies_in_genre": TOP_MOVIES_IN_GENRE_SQL,
+    "movies_in_all_genres": MOVIES_IN_ALL_GENRES_SQL,
+    "titles_in_locale": TITLES_IN_LOCALE_SQL,
+    "top_titles_in_region": TOP_TITLES_IN_REGION_SQL,
+    "top_recent_per_genre": TOP_RECENT_PER_GENRE_SQL,
+    "best_genre_per_year": BEST_GENRE_PER_YEAR_SQL,
+    "movies_with_all_people": MOVIES_WITH_ALL_PEOPLE_SQL,
 }
