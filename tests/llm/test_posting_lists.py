@@ -73,3 +73,14 @@ def test_lists_are_balanced_and_the_graph_leads_to_the_nearest_centres():
     found, far = centres.nearest(y, 32)
     assert np.mean([len(set(a) & set(b[:10])) / 10 for a, b in zip(true, found, strict=True)]) > 0.95
     assert (np.diff(far, axis=1) >= 0).all()
+
+
+def test_nearly_every_query_among_clusters_is_answered_well(spark):
+    g = np.random.default_rng(8)
+    x = g.normal(size=(200, 32))[g.integers(0, 200, 5000)] + 0.2 * g.normal(size=(5000, 32))
+    got = answers(nearest_vectors(table(spark, [(i, v.tolist()) for i, v in enumerate(x)]), F.col("vec_id") % 20 == 0))
+    scores = x[::20] @ x.T
+    scores[np.arange(250), np.arange(0, 5000, 20)] = -np.inf
+    true = np.argsort(-scores, axis=1)[:, :20]
+    found = np.array([len({i for _, i, _ in got[20 * n]} & set(row.tolist())) / 20 for n, row in enumerate(true)])
+    assert np.mean(found < 0.9) <= 0.02
