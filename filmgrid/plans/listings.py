@@ -10,8 +10,8 @@ from filmgrid.plans.reconciliation import comparable_name
 from filmgrid.sources.warehouse import RawTables
 
 _LISTED = ["kind", "year", "name"]
-#: A name and what is left of it without any one of its characters.
-_NEAR_FORMS = "array_distinct(transform(sequence(0, length(name)), i -> xxhash64(kind, if(i = 0, name, concat(substr(name, 1, i - 1), substr(name, i + 1))))))"
+#: A name and what is left of it without any one of its characters, each hashed together with kind and year.
+_NEAR_FORMS = "array_distinct(transform(sequence(0, length(name)), i -> xxhash64(kind, year, if(i = 0, name, concat(substr(name, 1, i - 1), substr(name, i + 1))))))"
 
 
 def named_titles(spark: SparkSession, root) -> DataFrame:
@@ -35,18 +35,26 @@ def link_listings(listings: DataFrame, titles: DataFrame) -> DataFrame:
     that differ: two such names are the same once one character is left out of either or
     both, so they meet by equality as well. Titles and listings that look alike are
     taken together first, so a name that thousands of titles have is compared once.
+
+    A name has as many shortened forms as characters, so forms meet as pairs of hashes and
+    names are compared afterwards. Both tables may be large, and Spark can't foresee how many
+    rows the forms make: the joins are sorted ones, which need no table whole in memory.
     """
-    known = titles.groupBy(*_LISTED).agg(F.count_distinct("id").alias("n"), F.min("id").alias("one"))
+    known = titles.groupBy(*_LISTED).agg(F.count_distinct("id").alias("n"), F.min("id").alias("one")).withColumn("title", F.xxhash64(*_LISTED))
     asked = listings.select(*_LISTED).distinct().where("kind is not null and year is not null and name is not null")
-    around = asked.withColumnRenamed("year", "own_year").withColumn("year", F.explode(F.expr("array(own_year - 1, own_year, own_year + 1)")))
+    years = F.explode(F.expr("array(own_year - 1, own_year, own_year + 1)")).alias("year")
 
-    same = _best(around.join(known, _LISTED).select("kind", "own_year", "name", "year", "n", "one"), 0)
-    rest = around.join(same.select("kind", F.col("year").alias("own_year"), "name"), ["kind", "own_year", "name"], "left_anti")
+    around = asked.withColumnRenamed("year", "own_year").select("*", years)
+    same = _best(around.join(known.hint("merge"), _LISTED).select("kind", "own_year", "name", "year", "n", "one"), 0)
+    rest = asked.join(same.select(*_LISTED).hint("merge"), _LISTED, "left_anti").select(
+        "kind", F.col("year").alias("own_year"), "name", F.xxhash64(*_LISTED).alias("listing"))
     forms = F.explode(F.expr(_NEAR_FORMS)).alias("form")
-    near = rest.select("*", forms).join(known.select(F.col("kind").alias("kind_"), "year", F.col("name").alias("name_"), "n", "one", forms), ["form", "year"])
-    near = near.where("kind = kind_ and levenshtein(name, name_, 1) = 1").drop("form", "kind_").distinct()
+    met = rest.select("listing", "kind", "name", years).select("listing", forms).join(known.select("title", forms).hint("merge"), "form")
+    near = met.select("listing", "title").distinct().join(rest.hint("merge"), "listing").join(
+        known.select("title", F.col("kind").alias("kind_"), "year", F.col("name").alias("name_"), "n", "one").hint("merge"), "title")
+    near = near.where("kind = kind_ and abs(year - own_year) <= 1 and levenshtein(name, name_, 1) = 1")
     best = same.union(_best(near, 1))
-    return listings.select(F.col("id").alias("listing_id"), *_LISTED).join(best, _LISTED, "left").select(
+    return listings.select(F.col("id").alias("listing_id"), *_LISTED).join(best.hint("merge"), _LISTED, "left").select(
         "listing_id", F.when(F.col("n") == 1, F.col("one")).alias("title_id"), F.coalesce("n", F.lit(0)).cast("long").alias("best_candidates"), "name_distance", "year_difference")
 
 

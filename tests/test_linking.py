@@ -47,6 +47,12 @@ def test_links_equal_plain_loops(spark):
     assert link_listings(none, none).count() == 0
 
 
+def test_links_keep_no_table_whole_in_memory(spark):
+    few = spark.createDataFrame([("t1", "movie", 2001, "a name")], LISTED)
+    plan = link_listings(few, few)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 @pytest.mark.parametrize("sf", ["sf0.001", "odd"])
 def test_titles_of_the_tables_link_to_themselves(spark, sf):
     titles = named_titles(spark, data_dir(sf))
