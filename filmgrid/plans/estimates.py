@@ -33,10 +33,15 @@ def rating_quantiles_approx(spark: SparkSession, root, accuracy: int = 1000) ->
 
 
 def people_per_genre_year_approx(spark: SparkSession, root, rsd: float = 0.01) -> DataFrame:
-    """Per genre and release year: exact distinct titles and an estimate of distinct credited people."""
+    """Per genre and release year: exact distinct titles and an estimate of distinct credited people.
+
+    The titles are counted on their own. Beside an exact distinct count Spark would keep a
+    sketch for every title, in place of one for every genre and year.
+    """
     c = as_catalog(spark, root)
-    t = one_title(c).where(F.col("release_year").isNotNull()).select("title_id", "release_year")
-    rows = c.title_person_role.select("title_id", "person_id").join(t, "title_id").join(distinct_genres(c), "title_id")
-    return rows.groupBy("genre_name", "release_year").agg(
-        F.count_distinct("title_id").alias("titles"),
-        F.approx_count_distinct("person_id", rsd).alias("approx_people"))
+    t = one_title(c).where(F.col("release_year").isNotNull()).select("title_id", "release_year").join(distinct_genres(c), "title_id")
+    credits = c.title_person_role.select("title_id", "person_id")
+    keys = ["genre_name", "release_year"]
+    titles = t.join(credits.select("title_id").hint("merge"), "title_id", "left_semi").groupBy(*keys).agg(F.count("*").alias("titles"))
+    people = credits.join(t.hint("merge"), "title_id").groupBy(*keys).agg(F.approx_count_distinct("person_id", rsd).alias("approx_people"))
+    return titles.join(people, keys).select(*keys, "titles", "approx_people")

@@ -6,6 +6,7 @@ import pytest
 from conftest import data_dir
 
 from filmgrid.plans.canonical import as_catalog
+from filmgrid.plans.estimates import people_per_genre_year_approx
 from filmgrid.plans.people_profiles import title_distinct_counts
 from filmgrid.plans.profiling import profile_raw_dumps, profile_table
 from filmgrid.sources.dumps import DUMP_COLUMNS
@@ -58,3 +59,9 @@ def test_counts_per_title_equal_plain_loops(spark, sf):
         assert r.unique_directors == len({p for p, x in cast if x == "director"})
         assert r.total_unique_people == len({p for p, _ in cast})
         assert (r.unique_languages, r.unique_regions) == (found.count("language"), found.count("region"))
+
+
+def test_people_are_sketched_once_per_genre_and_year(spark):
+    plan = people_per_genre_year_approx(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    sketches = [line for line in plan.splitlines() if "approx_count_distinct(" in line]
+    assert sketches and not any("title_id" in line.split("functions=")[0] for line in sketches)
