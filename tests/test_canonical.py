@@ -110,3 +110,17 @@ def test_checks_find_planted_faults(spark):
     assert report[("title_localized", "region_coverage:region_id")].failures == 1
     assert report[("person", "unique:person_id")].failures == 1
     assert report[("genre", "unique:genre_name")].status == "pass"
+
+
+def test_credits_of_one_person_are_dealt_to_several_tasks(spark):
+    raw = {**small_catalog(spark).raw._cache, "title_principals": _raw(spark, "title_principals", [(f"tt{i}", "1", "nm1", "self", "\\N", "\\N") for i in range(200)])}
+    plain = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in plain}
+    try:
+        for k, v in plain.items():
+            spark.conf.set(k, v)
+        rows = Catalog(RawTables(spark, None, raw)).title_person_role.select("title_id", F.spark_partition_id().alias("task")).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert len({r.title_id for r in rows}) == len(rows) == 200 and len({r.task for r in rows}) > 3
