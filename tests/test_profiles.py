@@ -5,6 +5,7 @@ import re
 import pytest
 from conftest import data_dir
 
+from filmgrid.plans import people_profiles
 from filmgrid.plans.canonical import as_catalog
 from filmgrid.plans.estimates import people_per_genre_year_approx
 from filmgrid.plans.people_profiles import title_distinct_counts
@@ -65,3 +66,21 @@ def test_people_are_sketched_once_per_genre_and_year(spark):
     plan = people_per_genre_year_approx(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     sketches = [line for line in plan.splitlines() if "approx_count_distinct(" in line]
     assert sketches and not any("title_id" in line.split("functions=")[0] for line in sketches)
+
+
+def test_timeline_is_put_together_from_stretches(spark, monkeypatch):
+    monkeypatch.setattr(people_profiles, "STRETCH", 2)
+    none = "\\N"
+    ids = [f"tt{i}" for i in range(7)]
+    tables = {
+        "title_basics": [(t, "movie", f"Name {t}", f"Name {t}", "0", str(2000 + i // 2), none, none, none) for i, t in enumerate(ids)],
+        "title_ratings": [(t, str(i + 3.0), "10") for i, t in enumerate(ids)],
+        "name_basics": [("nm1", "Ann", none, none, none, none), ("nm2", "Bo", none, none, none, none)],
+        "title_principals": [(t, "1", "nm1", "self", none, none) for t in reversed(ids)] + [("tt3", "2", "nm2", "self", none, none)],
+    }
+    raw = {name: spark.createDataFrame(rows, ", ".join(f"{c} string" for c in DUMP_COLUMNS[name])) for name, rows in tables.items()}
+    df = people_profiles.career_timeline(spark, RawTables(spark, None, raw))
+    got = {r.person_id: (r.name, [(x.title_id, x.running_avg_rating, x.is_first_above_8) for x in r.career_timeline]) for r in df.collect()}
+    assert got == {"nm1": ("Ann", [(t, 3 + i / 2, t == "tt6") for i, t in enumerate(ids)]), "nm2": ("Bo", [("tt3", 6.0, False)])}
+    # The finished arrays, which may hold millions of titles, go through no join.
+    assert df._jdf.queryExecution().optimizedPlan().nodeName() == "Aggregate"
