@@ -6,9 +6,10 @@ from itertools import combinations
 import pytest
 from conftest import data_dir
 
+from filmgrid.plans import similarity
 from filmgrid.plans.canonical import as_catalog
 from filmgrid.plans.listings import link_listings, named_titles
-from filmgrid.plans.similarity import STRENGTHS, similar_titles
+from filmgrid.plans.similarity import STRENGTHS, by_person, similar_titles
 
 LISTED = "id string, kind string, year int, name string"
 
@@ -88,3 +89,16 @@ def test_similar_titles_equal_plain_loops(spark, sf):
         want[a, b] = (shared, actors, director, score, STRENGTHS[score])
     got = similar_titles(spark, data_dir(sf)).collect()
     assert want and len(got) == len(want) and {(x[0], x[1]): tuple(x)[2:] for x in got} == want
+
+
+def test_titles_meet_once_for_each_person_but_the_busiest(spark):
+    people = [(0, f"p{i:02}") for i in range(40)] + [(9, "host")]
+    titles = spark.createDataFrame([(people, ("t1",)), (people[-1:], ("t2",))], "ranked array<struct<n: long, person_id: string>>, t struct<title_id: string>")
+    assert sorted(r.p for r in by_person(titles).collect()) == [p for _, p in people[:-1]]
+
+
+def test_blocks_change_no_similar_titles(spark, monkeypatch):
+    whole = sorted(map(tuple, similar_titles(spark, data_dir("sf0.001")).collect()))
+    monkeypatch.setattr(similarity, "BLOCK", 3)
+    monkeypatch.setattr(similarity, "BUSIEST", 20)
+    assert whole and sorted(map(tuple, similar_titles(spark, data_dir("sf0.001")).collect())) == whole
