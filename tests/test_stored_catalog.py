@@ -10,7 +10,7 @@ from filmgrid.plans import answers, publication, star_schema
 from filmgrid.plans.canonical import Catalog, StoredCatalog
 from filmgrid.plans.quality import run_checks
 from filmgrid.plans.refresh import stored_catalog
-from filmgrid.plans.sqlbench import benchmark_sql_models, closing_order, fingerprint, without_limit
+from filmgrid.plans.sqlbench import benchmark_sql_models, closing_order, fingerprint, fingerprints, without_limit
 from filmgrid.sources.warehouse import RawTables, Warehouse
 
 
@@ -95,6 +95,12 @@ def test_results_are_compared_as_multisets(spark):
     assert of("SELECT 1 AS a, 2 AS a") != of("SELECT 2, 1") and of("SELECT 1") != of("SELECT 1, 1")
 
 
+def test_results_are_taken_together_and_failures_alone(spark):
+    texts = ["SELECT id FROM range(9)", "SELECT id, 'a' FROM range(3)", "SELECT raise_error(string(id)) FROM range(3)", "SELECT id FROM range(9) WHERE id > 5", "SELECT id FROM range(0)"]
+    found = fingerprints([spark.sql(t) for t in texts])
+    assert found == [None if "raise_error" in t else fingerprint(spark.sql(t)) for t in texts] and len(set(found)) == 5
+
+
 def test_closing_limit_and_order(spark):
     texts = [("SELECT 1 LIMIT 5 ;", "SELECT 1", "LIMIT 5"), ("SELECT a FROM t ORDER BY f(a)\nlimit 3", "SELECT a FROM t ORDER BY f(a)", "ORDER BY f(a)\nlimit 3"),
              ("SELECT r() OVER (ORDER BY a) LIMIT 2", "SELECT r() OVER (ORDER BY a)", "LIMIT 2"), ("SELECT 1;; ", "SELECT 1", None), (None, None, None)]
